@@ -1,0 +1,74 @@
+"""The feature frame shared by every forecaster: one row per full window.
+
+Built from the panel with window functions only:
+
+* the target is standardised per series with the training statistics, the
+  weather covariates per column;
+* ``hist``: the E standardised history values (oldest first); every target
+  feature of the models (recent values, trend and seasonal projections,
+  decaying memories, patch means) is a linear projection of it, computed with
+  one matrix product per Arrow batch inside the fitting and prediction tasks;
+* ``exog``: last-24-hour means of the seven standardised weather covariates;
+* ``statics``: the series' centre and scale, standardised over the series.
+
+Targets are the next H standardised values; ``y_raw`` keeps them in original
+units for scoring.  Every full window is kept, labelled with its split (NULL
+when it belongs to none), so backtest folds can use the same frame.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from hourcast.config import DEFAULT_SPEC, WEATHER, ForecastSpec
+from hourcast.operators.common import attach_scalars
+from hourcast.operators.splits import covariate_stats, covariate_stats_wide, series_bounds, target_stats, window_split, with_time_index
+
+PATCH_HOURS = 24
+
+
+def forecast_frame(panel: DataFrame, spec: ForecastSpec = DEFAULT_SPEC) -> DataFrame:
+    e, h = spec.encoder_hours, spec.horizon
+    ts = target_stats(panel, spec).select("unique_id", "center", "scale")
+    over_series = ts.agg(
+        F.avg("center").alias("_cm"), F.stddev_pop("center").alias("_cs"),
+        F.avg("scale").alias("_sm"), F.stddev_pop("scale").alias("_ss"),
+    )
+    ts = attach_scalars(ts, over_series).select(
+        "unique_id",
+        "center",
+        "scale",
+        F.array(
+            F.coalesce(F.try_divide(F.col("center") - F.col("_cm"), F.col("_cs")), F.lit(0.0)),
+            F.coalesce(F.try_divide(F.col("scale") - F.col("_sm"), F.col("_ss")), F.lit(0.0)),
+        ).alias("statics"),
+    )
+    wide = covariate_stats_wide(covariate_stats(panel, spec))
+    scaled = attach_scalars(panel.join(ts, "unique_id"), wide).select(
+        "unique_id",
+        "ds",
+        "center",
+        "scale",
+        "statics",
+        F.col("y").cast("double").alias("y_raw"),
+        ((F.col("y").cast("double") - F.col("center")) / F.col("scale")).alias("y"),
+        *[((F.col(c).cast("double") - F.col(f"m_{c}")) / F.col(f"s_{c}")).alias(c) for c in WEATHER],
+    )
+    indexed = with_time_index(scaled, spec.per_key)
+    bounds = series_bounds(indexed, spec)
+    w = Window.partitionBy("unique_id").orderBy("time_idx")
+    staged = indexed.join(bounds, "unique_id").select(
+        "unique_id",
+        F.col("time_idx").alias("cutoff"),
+        F.col("ds").alias("cutoff_ds"),
+        window_split(F.col("time_idx"), bounds, spec).alias("split"),
+        "center",
+        "scale",
+        "statics",
+        F.collect_list("y").over(w.rowsBetween(-(e - 1), 0)).alias("hist"),
+        F.collect_list("y").over(w.rowsBetween(1, h)).alias("y_future"),
+        F.collect_list("y_raw").over(w.rowsBetween(1, h)).alias("y_raw"),
+        F.array(*[F.coalesce(F.avg(c).over(w.rowsBetween(-(PATCH_HOURS - 1), 0)), F.lit(0.0)) for c in WEATHER]).alias("exog"),
+    )
+    return staged.where((F.size("hist") == e) & (F.size("y_future") == h))
