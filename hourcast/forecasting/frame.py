@@ -4,10 +4,13 @@ Built from the panel with window functions only:
 
 * the target is standardised per series with the training statistics, the
   weather covariates per column;
-* ``hist``: the E standardised history values (oldest first); every target
-  feature of the models (recent values, trend and seasonal projections,
-  decaying memories, patch means) is a linear projection of it, computed with
-  one matrix product per Arrow batch inside the fitting and prediction tasks;
+* the E standardised history values of each window, turned into the target
+  feature groups, all linear projections of the history: ``recent`` (last 24
+  values), ``basis`` (polynomial trend and daily, half-daily and weekly
+  sine/cosine projections), ``memory`` (exponentially decaying averages at
+  several rates and the last value) and ``patches`` (24-hour patch means).
+  The projection is one matrix product per Arrow batch (``mapInPandas``), so
+  only the projected values are stored, not the history arrays;
 * ``exog``: last-24-hour means of the seven standardised weather covariates;
 * ``statics``: the series' centre and scale, standardised over the series.
 
@@ -18,6 +21,10 @@ when it belongs to none), so backtest folds can use the same frame.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,6 +33,66 @@ from hourcast.operators.common import attach_scalars
 from hourcast.operators.splits import covariate_stats, covariate_stats_wide, series_bounds, target_stats, window_split, with_time_index
 
 PATCH_HOURS = 24
+# Decay rates of the memory features and periods (hours) of the seasonal projections.
+MEMORY_RATES = [0.5, 0.8, 0.9, 0.95, 0.98]
+SEASONAL_PERIODS = [24, 12, 168]
+PROJECTED = ["recent", "basis", "memory", "patches"]
+
+
+def projection_matrices(encoder_hours: int) -> dict[str, np.ndarray]:
+    """E x k matrices turning a history window (oldest first) into each target feature group."""
+    e = encoder_hours
+    i = np.arange(e, dtype=float)
+    u = (i / max(e - 1, 1)) * 2.0 - 1.0
+    basis = [u**0, u, u**2]
+    for period in SEASONAL_PERIODS:
+        basis += [np.sin(2 * np.pi * i / period), np.cos(2 * np.pi * i / period)]
+    memory = []
+    for a in MEMORY_RATES:
+        wts = (1.0 - a) * a ** (e - 1 - i)
+        wts[0] += a ** (e - 1) - (1.0 - a) * a ** (e - 1)
+        memory.append(wts)
+    last = np.zeros(e)
+    last[-1] = 1.0
+    memory.append(last)
+    n_recent = min(24, e)
+    recent = np.zeros((e, n_recent))
+    for j in range(n_recent):
+        recent[e - n_recent + j, j] = 1.0
+    patches = []
+    for k in range(max(e // PATCH_HOURS, 1)):
+        wts = np.zeros(e)
+        hi = e - PATCH_HOURS * k
+        lo = max(hi - PATCH_HOURS, 0)
+        wts[lo:hi] = 1.0 / (hi - lo)
+        patches.append(wts)
+    return {
+        "recent": recent,
+        "basis": np.column_stack(basis) / e,
+        "memory": np.column_stack(memory),
+        "patches": np.column_stack(patches),
+    }
+
+
+def project_history(windows: DataFrame, encoder_hours: int) -> DataFrame:
+    """Replace the ``hist`` arrays by the projected feature groups (one matrix product per batch)."""
+    proj = projection_matrices(encoder_hours)
+    keep = [f for f in windows.schema.fields if f.name != "hist"]
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in keep)
+    schema += ", " + ", ".join(f"{g} array<double>" for g in PROJECTED)
+    names = [f.name for f in keep]
+
+    def project(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if batch.empty:
+                continue
+            hist = np.vstack(batch["hist"].to_numpy()).astype(float)
+            out = batch[names].copy()
+            for g in PROJECTED:
+                out[g] = list(hist @ proj[g])
+            yield out
+
+    return windows.mapInPandas(project, schema)
 
 
 def forecast_frame(panel: DataFrame, spec: ForecastSpec = DEFAULT_SPEC) -> DataFrame:
@@ -71,4 +138,9 @@ def forecast_frame(panel: DataFrame, spec: ForecastSpec = DEFAULT_SPEC) -> DataF
         F.collect_list("y_raw").over(w.rowsBetween(1, h)).alias("y_raw"),
         F.array(*[F.coalesce(F.avg(c).over(w.rowsBetween(-(PATCH_HOURS - 1), 0)), F.lit(0.0)) for c in WEATHER]).alias("exog"),
     )
-    return staged.where((F.size("hist") == e) & (F.size("y_future") == h))
+    full = staged.where((F.size("hist") == e) & (F.size("y_future") == h))
+    # Fitting passes and predictions need no co-location by series; spreading the
+    # windows over every core keeps the Python projection and the passes parallel
+    # even when adaptive execution coalesced the window shuffle into few tasks.
+    spread = full.repartition(panel.sparkSession.sparkContext.defaultParallelism)
+    return project_history(spread, e)

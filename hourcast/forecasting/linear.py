@@ -5,10 +5,6 @@ hour's calendar terms for models with known-future inputs) and one linear head
 per forecast step.  Fitting minimises the mean absolute error with iteratively
 reweighted least squares:
 
-* target features are linear projections of the history window (recent values,
-  polynomial trend and daily/weekly sine-cosine projections, exponentially
-  decaying memories, 24-hour patch means), applied as one matrix product per
-  Arrow batch;
 * epoch 0 is ordinary least squares; every later epoch reweights each training
   residual by 1 / max(|r|, delta) from the previous epoch's weights;
 * one epoch is one pass over the windows: ``mapInPandas`` accumulates the
@@ -87,66 +83,18 @@ def get_spec(name: str) -> ModelSpec:
     return MODELS[name]
 
 
-def model_input(frame: DataFrame, spec: ModelSpec) -> DataFrame:
-    """The columns a model reads: history, exogenous and static inputs, origin time, targets, scaling."""
-    return frame.select(
-        "unique_id", "cutoff", "cutoff_ds", "split", "center", "scale", "y_future", "y_raw", "hist", "exog", "statics"
-    )
+def model_input(frame: DataFrame, spec: ModelSpec, with_actuals: bool = False) -> DataFrame:
+    """The columns a model reads: its feature groups, origin time, targets and scaling."""
+    extra = ["unique_id", "cutoff", "center", "y_raw"] if with_actuals else []
+    return frame.select(*extra, "cutoff_ds", "split", "scale", "y_future", *spec.groups)
 
 
-# Decay rates of the memory features and periods (hours) of the seasonal projections.
-MEMORY_RATES = [0.5, 0.8, 0.9, 0.95, 0.98]
-SEASONAL_PERIODS = [24, 12, 168]
-PATCH_HOURS = 24
-
-
-def projection_matrices(encoder_hours: int) -> dict[str, np.ndarray]:
-    """E x k matrices turning a history window (oldest first) into each target feature group."""
-    e = encoder_hours
-    i = np.arange(e, dtype=float)
-    u = (i / max(e - 1, 1)) * 2.0 - 1.0
-    basis = [u**0, u, u**2]
-    for period in SEASONAL_PERIODS:
-        basis += [np.sin(2 * np.pi * i / period), np.cos(2 * np.pi * i / period)]
-    memory = []
-    for a in MEMORY_RATES:
-        wts = (1.0 - a) * a ** (e - 1 - i)
-        wts[0] += a ** (e - 1) - (1.0 - a) * a ** (e - 1)
-        memory.append(wts)
-    last = np.zeros(e)
-    last[-1] = 1.0
-    memory.append(last)
-    recent = np.zeros((e, min(24, e)))
-    for j in range(recent.shape[1]):
-        recent[e - recent.shape[1] + j, j] = 1.0
-    patches = []
-    for k in range(max(e // PATCH_HOURS, 1)):
-        wts = np.zeros(e)
-        hi = e - PATCH_HOURS * k
-        lo = max(hi - PATCH_HOURS, 0)
-        wts[lo:hi] = 1.0 / (hi - lo)
-        patches.append(wts)
-    return {
-        "recent": recent,
-        "basis": np.column_stack(basis) / e,
-        "memory": np.column_stack(memory),
-        "patches": np.column_stack(patches),
-    }
-
-
-def _design_builder(groups: tuple[str, ...], calendar_future: bool, horizon: int, encoder_hours: int):
+def _design_builder(groups: tuple[str, ...], calendar_future: bool, horizon: int):
     """A NumPy function turning one Arrow batch into per-step design matrices."""
-    proj = projection_matrices(encoder_hours)
 
     def design(batch: pd.DataFrame) -> list[np.ndarray]:
         n = len(batch)
-        hist = np.vstack(batch["hist"].to_numpy()).astype(float)
-        parts = []
-        for g in groups:
-            if g in proj:
-                parts.append(hist @ proj[g])
-            else:
-                parts.append(np.vstack(batch[g].to_numpy()).astype(float))
+        parts = [np.vstack(batch[g].to_numpy()).astype(float) for g in groups]
         base = np.nan_to_num(np.hstack(parts))
         ones = np.ones((n, 1))
         out = []
@@ -174,23 +122,14 @@ def _design_builder(groups: tuple[str, ...], calendar_future: bool, horizon: int
     return design
 
 
-def _encoder_hours(frame: DataFrame) -> int:
-    row = frame.select(F.size("hist").alias("e")).first()
-    if row is None:
-        raise ValueError("the feature frame holds no windows")
-    return int(row["e"])
-
-
 _PASS_SCHEMA = "h int, i int, v double"
 # Codes of the scalar accumulators emitted beside the matrices.
 _TRAIN_ABS, _TRAIN_N, _VAL_ABS, _VAL_SQ, _VAL_N = -1, -2, -3, -4, -5
 
 
-def _epoch_pass(
-    inputs: DataFrame, spec: ModelSpec, horizon: int, encoder_hours: int, weights: np.ndarray | None, delta: float
-) -> dict:
+def _epoch_pass(inputs: DataFrame, spec: ModelSpec, horizon: int, weights: np.ndarray | None, delta: float) -> dict:
     """One pass: IRLS sums for the next weights and errors of ``weights`` (None = OLS start)."""
-    design = _design_builder(spec.groups, spec.calendar_future, horizon, encoder_hours)
+    design = _design_builder(spec.groups, spec.calendar_future, horizon)
     w_prev = None if weights is None else np.asarray(weights, dtype=float)
 
     def accumulate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -268,14 +207,13 @@ def fit_forecaster(
     """Fit one model over all training windows of the (checkpointed) frame; keep the best epoch."""
     spec = get_spec(model)
     inputs = model_input(frame.where(F.col("split").isin("train", "validation")), spec)
-    e = _encoder_hours(inputs)
-    sums = _epoch_pass(inputs, spec, horizon, e, None, delta)
+    sums = _epoch_pass(inputs, spec, horizon, None, delta)
     weights = _solve(sums, horizon, ridge)
     history: list[dict] = []
     best = (math.inf, 0, weights)
     since = 0
     for epoch in range(epochs):
-        sums = _epoch_pass(inputs, spec, horizon, e, weights, delta)
+        sums = _epoch_pass(inputs, spec, horizon, weights, delta)
 
         def s(code: int, sums: dict = sums) -> float:
             return sums.get((-1, code), 0.0)
@@ -306,10 +244,10 @@ def fit_forecaster(
 _PRED_SCHEMA = "unique_id string, cutoff bigint, step int, ds timestamp_ntz, y double, yhat double"
 
 
-def predict(frame: DataFrame, model: str, weights: np.ndarray, horizon: int = 24, encoder_hours: int = 168) -> DataFrame:
+def predict(frame: DataFrame, model: str, weights: np.ndarray, horizon: int = 24) -> DataFrame:
     """Apply fitted weights to every row of the frame: one row per (series, cutoff, step)."""
     spec = get_spec(model)
-    design = _design_builder(spec.groups, spec.calendar_future, horizon, encoder_hours)
+    design = _design_builder(spec.groups, spec.calendar_future, horizon)
     w = np.asarray(weights, dtype=float)
 
     def apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -334,7 +272,7 @@ def predict(frame: DataFrame, model: str, weights: np.ndarray, horizon: int = 24
                     }
                 )
 
-    return model_input(frame, spec).mapInPandas(apply, _PRED_SCHEMA).select(F.lit(model).alias("model"), "*")
+    return model_input(frame, spec, with_actuals=True).mapInPandas(apply, _PRED_SCHEMA).select(F.lit(model).alias("model"), "*")
 
 
 def score(forecasts: DataFrame, by: Sequence[str] = ("model",)) -> DataFrame:

@@ -35,10 +35,13 @@ def observation_quality(obs: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("orders"),
     )
     secs = F.timestamp_diff("SECOND", F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"), F.col("ds"))
+    # Descending order makes "ds at least a day later" an unbounded-preceding frame
+    # with a moving end, which Spark evaluates incrementally; the equivalent
+    # unbounded-following frame is re-evaluated for every row.
     ahead = (
         Window.partitionBy("STN")
-        .orderBy(secs)
-        .rangeBetween(_SECONDS_PER_DAY, Window.unboundedFollowing)
+        .orderBy(secs.desc())
+        .rangeBetween(Window.unboundedPreceding, -_SECONDS_PER_DAY)
     )
     per_time = per_time.select(
         "STN", "ds", "orders", "min_order", F.min("min_order").over(ahead).alias("first_order_ahead")

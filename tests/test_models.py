@@ -43,7 +43,7 @@ def frame(spark):
 
 def naive_mae(frame):
     test = frame.where(F.col("split") == "test")
-    last = F.element_at("hist", -1) * F.col("scale") + F.col("center")
+    last = F.element_at("recent", -1) * F.col("scale") + F.col("center")
     errs = test.select(F.explode(F.transform("y_raw", lambda v: F.abs(v - last))).alias("e"))
     return errs.agg(F.avg("e")).first()[0]
 
@@ -79,10 +79,10 @@ def test_fit_matches_numpy_least_squares(spark, frame):
     spec = linear.MODELS["basis"]
     train = frame.where(F.col("split") == "train")
     inputs = linear.model_input(train, spec).toPandas()
-    design = linear._design_builder(spec.groups, spec.calendar_future, 24, 168)
+    design = linear._design_builder(spec.groups, spec.calendar_future, 24)
     x = design(inputs)[0]
     y = np.vstack(inputs["y_future"].to_numpy())[:, 0]
-    sums = linear._epoch_pass(linear.model_input(train, spec), spec, 24, 168, None, 1e-3)
+    sums = linear._epoch_pass(linear.model_input(train, spec), spec, 24, None, 1e-3)
     w = linear._solve(sums, 24, 1e-10)[0]
     ref = np.linalg.lstsq(x, y, rcond=None)[0]
     sse = float(np.sum((y - x @ w) ** 2))
