@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from hourcast.config import DEFAULT_SPEC, ForecastSpec, new_run_dir
 from hourcast.forecasting import linear
 from hourcast.forecasting.frame import forecast_frame
+from hourcast.operators.common import check_small
 from hourcast.operators.epochs import LOSS_COLUMNS
+from hourcast.operators.runs import ROSTER_LIMIT
 from hourcast.plans.preparation import built_panel
 from hourcast.sources.tables import read_table
 
@@ -143,7 +145,9 @@ def model_training_run(
     appended to tables under ``out_dir``.
     """
     out = out_dir or new_run_dir(spark, "model_training_run")
-    names = models or [r["model"] for r in read_table(spark, data_dir, "model_roster").orderBy("position").collect()]
+    roster = read_table(spark, data_dir, "model_roster")
+    check_small(roster, ROSTER_LIMIT, "model roster")
+    names = models or [r["model"] for r in roster.orderBy("position").collect()]
     for m in names:
         linear.get_spec(m)
     frame = feature_frame(spark, data_dir)

@@ -63,7 +63,9 @@ def merge_batch(
         current = read_if_exists(spark, table_path)
         if current is not None:
             touched = updates.select(partition_by).distinct()
-            stored = current.join(F.broadcast(touched), partition_by, "left_semi").select(*updates.columns)
+            # Adaptive execution broadcasts the touched partition values when they are
+            # small, which lets the scan skip every other partition of the table.
+            stored = current.join(touched, partition_by, "left_semi").select(*updates.columns)
             updates = keep_preferred(stored.unionByName(updates), keys, prefer)
         updates.write.mode("overwrite").partitionBy(partition_by).parquet(staging)
     staged = spark.read.parquet(staging)

@@ -91,3 +91,25 @@ def test_model_comparison_fixture(spark):
     ranked = runs.recent_runs(runs_df, "exp", n=3).collect()
     assert [r["run_id"] for r in ranked] == ["r7", "r6", "r5"]
     assert [r["rank"] for r in ranked] == [1, 2, 3]
+
+
+def test_csv_logs_of_every_header_shape(spark, tmp_path):
+    from hourcast.sources.training_logs import read_training_logs
+
+    # Three invented logs, one per header shape.
+    shapes = {
+        "version_0": "epoch,step,train_loss_step\n0,49,2.26\n0,99,2.01\n",
+        "version_1": "epoch,step,train_loss_epoch,train_loss_step,val_MAE,val_MAPE,val_RMSE,val_SMAPE,val_loss\n"
+        "0,49,,2.44,,,,,\n0,99,,,1.5,0.2,2.0,0.3,1.5\n0,99,1.9,,,,,,\n",
+        "version_2": "epoch,step,train_loss_epoch,train_loss_step,val_MAE,val_MAPE,val_MASE,val_RMSE,val_SMAPE,val_loss\n"
+        "0,49,,1.89,,,,,,\n0,99,,,2.2,0.6,5.0,3.0,0.35,2.2\n",
+    }
+    for run, text in shapes.items():
+        (tmp_path / run).mkdir()
+        (tmp_path / run / "metrics.csv").write_text(text)
+    lines = read_training_logs(spark, str(tmp_path / "*" / "metrics.csv"))
+    assert lines.count() == 7
+    shape = {r["run_id"]: r["shape"] for r in epochs.training_log_ingest(lines).collect()}
+    assert shape == {"version_0": "step_only", "version_1": "without_mase", "version_2": "with_mase"}
+    best = {r["run_id"]: r["best_val_loss"] for r in epochs.best_epoch(epochs.epoch_summary(lines)).collect()}
+    assert best == {"version_0": None, "version_1": 1.5, "version_2": 2.2}
