@@ -73,13 +73,27 @@ def history_scale(panel: DataFrame, origins: DataFrame, hours: int = HISTORY_HOU
         add_hours("issued_at", -(hours - 1)).alias("_lower"),
         "_first",
     ).where((F.col("_upper") >= F.col("_first")) & (F.col("_upper") > F.col("_lower")))
-    hi = prefix.select("_uid", F.col("ds").alias("_upper"), F.col("_s").alias("_s_hi"), F.col("_c").alias("_c_hi"))
-    lo = prefix.select("_uid", F.col("ds").alias("_lower"), F.col("_s").alias("_s_lo"), F.col("_c").alias("_c_lo"))
-    j = o.join(hi, ["_uid", "_upper"]).join(lo, ["_uid", "_lower"], "left")
+    # Both ends of each window are looked up in one join: two lookup rows per origin.
+    ends = o.select(
+        "_uid",
+        "issued_at",
+        F.explode(
+            F.array(
+                F.struct(F.lit(True).alias("hi"), F.col("_upper").alias("ds")),
+                F.struct(F.lit(False).alias("hi"), F.col("_lower").alias("ds")),
+            )
+        ).alias("_end"),
+    ).select("_uid", "issued_at", F.col("_end.hi").alias("_hi"), F.col("_end.ds").alias("ds"))
+    j = ends.join(prefix, ["_uid", "ds"], "left").groupBy("_uid", "issued_at").agg(
+        F.max(F.when(F.col("_hi"), F.col("_s"))).alias("_s_hi"),
+        F.max(F.when(F.col("_hi"), F.col("_c"))).alias("_c_hi"),
+        F.max(F.when(~F.col("_hi"), F.col("_s"))).alias("_s_lo"),
+        F.max(F.when(~F.col("_hi"), F.col("_c"))).alias("_c_lo"),
+    )
     s_lo = F.coalesce("_s_lo", F.lit(0.0))
     c_lo = F.coalesce("_c_lo", F.lit(0))
     d = F.try_divide(F.col("_s_hi") - s_lo, (F.col("_c_hi") - c_lo).cast("double"))
-    return j.select("_uid", "issued_at", d.alias("scale_d"))
+    return j.where(F.col("_s_hi").isNotNull()).select("_uid", "issued_at", d.alias("scale_d"))
 
 
 def forecast_scores(aligned: DataFrame, panel: DataFrame, prefix: str = "ST_") -> DataFrame:
