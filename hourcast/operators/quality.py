@@ -18,6 +18,34 @@ from hourcast.functions.timecols import add_hours, hours_between, on_the_hour
 _SECONDS_PER_DAY = 86_400
 
 
+def _first_order_ahead(per_time: DataFrame) -> DataFrame:
+    """Per (STN, ds): the smallest ingest order among the station's rows at ds + 24 h or later.
+
+    Split so that no task holds a whole station: rows in the day containing
+    ds + 24 h are searched with a running minimum partitioned by (station, day),
+    and all later days through a running minimum over one row per station-day.
+    """
+    secs = F.timestamp_diff("SECOND", F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"), F.col("ds"))
+    day = F.floor(secs / _SECONDS_PER_DAY)
+    real = per_time.select("STN", "ds", secs.alias("t"), day.alias("day"), F.col("min_order").alias("io"), F.lit(False).alias("query"))
+    target = secs + _SECONDS_PER_DAY
+    queries = per_time.select(
+        "STN", "ds", target.alias("t"), F.floor(target / _SECONDS_PER_DAY).alias("day"), F.lit(None).cast("long").alias("io"), F.lit(True).alias("query")
+    )
+    points = real.unionByName(queries)
+    # Same day: descending time, real rows before a query at the same instant.
+    same_day = Window.partitionBy("STN", "day").orderBy(F.col("t").desc(), F.col("query").asc()).rowsBetween(
+        Window.unboundedPreceding, 0
+    )
+    within = points.select("STN", "ds", "day", "query", F.min("io").over(same_day).alias("_within")).where("query")
+    # Later days: one row per station-day (query days included), running minimum over larger days.
+    days = points.groupBy("STN", "day").agg(F.min("io").alias("_day_min"))
+    later = Window.partitionBy("STN").orderBy(F.col("day").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    days = days.select("STN", "day", F.min("_day_min").over(later).alias("_after"))
+    joined = within.join(days, ["STN", "day"], "left")
+    return joined.select("STN", "ds", F.least("_within", "_after").alias("first_order_ahead"))
+
+
 def observation_quality(obs: DataFrame) -> DataFrame:
     """Per station: volume, exact copies, revisions, off-grid, late and missing values."""
     missing_cov = sum((~known(c)).cast("int") for c in WEATHER)
@@ -28,24 +56,13 @@ def observation_quality(obs: DataFrame) -> DataFrame:
         F.sum(F.isnan("y").cast("long")).alias("nan_y"),
         F.sum(missing_cov).alias("missing_cov"),
     )
-    # Level 2: one row per station timestamp with the earliest ingest order at or
-    # after 24 hours later; a reading is late when a row that far ahead arrived first.
+    # Level 2: one row per station timestamp.  A reading is late when a row of the
+    # same station at least 24 hours later was delivered first.
     per_time = per_reading.groupBy("STN", "ds").agg(
         F.min("ingest_order").alias("min_order"),
         F.count(F.lit(1)).alias("orders"),
     )
-    secs = F.timestamp_diff("SECOND", F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"), F.col("ds"))
-    # Descending order makes "ds at least a day later" an unbounded-preceding frame
-    # with a moving end, which Spark evaluates incrementally; the equivalent
-    # unbounded-following frame is re-evaluated for every row.
-    ahead = (
-        Window.partitionBy("STN")
-        .orderBy(secs.desc())
-        .rangeBetween(Window.unboundedPreceding, -_SECONDS_PER_DAY)
-    )
-    per_time = per_time.select(
-        "STN", "ds", "orders", "min_order", F.min("min_order").over(ahead).alias("first_order_ahead")
-    )
+    per_time = per_time.join(_first_order_ahead(per_time), ["STN", "ds"], "left")
     # A timestamp is revised when it was delivered under several ingest orders;
     # its earliest reading carries the mark so each timestamp counts once.
     revised_mark = (F.col("orders") > 1) & (F.col("ingest_order") == F.col("min_order"))
