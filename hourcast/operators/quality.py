@@ -19,7 +19,7 @@ _SECONDS_PER_DAY = 86_400
 
 
 def _first_order_ahead(per_time: DataFrame) -> DataFrame:
-    """Per (STN, ds): the smallest ingest order among the station's rows at ds + 24 h or later.
+    """Per (STN, ds): its counts and the smallest ingest order among the station's rows at ds + 24 h or later.
 
     Split so that no task holds a whole station: rows in the day containing
     ds + 24 h are searched with a running minimum partitioned by (station, day),
@@ -27,23 +27,29 @@ def _first_order_ahead(per_time: DataFrame) -> DataFrame:
     """
     secs = F.timestamp_diff("SECOND", F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"), F.col("ds"))
     day = F.floor(secs / _SECONDS_PER_DAY)
-    real = per_time.select("STN", "ds", secs.alias("t"), day.alias("day"), F.col("min_order").alias("io"), F.lit(False).alias("query"))
+    real = per_time.select(
+        "STN", "ds", secs.alias("t"), day.alias("day"), F.col("min_order").alias("io"), F.lit(False).alias("query"),
+        F.lit(None).cast("long").alias("min_order"), F.lit(None).cast("long").alias("orders"),
+    )
     target = secs + _SECONDS_PER_DAY
     queries = per_time.select(
-        "STN", "ds", target.alias("t"), F.floor(target / _SECONDS_PER_DAY).alias("day"), F.lit(None).cast("long").alias("io"), F.lit(True).alias("query")
+        "STN", "ds", target.alias("t"), F.floor(target / _SECONDS_PER_DAY).alias("day"), F.lit(None).cast("long").alias("io"),
+        F.lit(True).alias("query"), "min_order", "orders",
     )
     points = real.unionByName(queries)
     # Same day: descending time, real rows before a query at the same instant.
     same_day = Window.partitionBy("STN", "day").orderBy(F.col("t").desc(), F.col("query").asc()).rowsBetween(
         Window.unboundedPreceding, 0
     )
-    within = points.select("STN", "ds", "day", "query", F.min("io").over(same_day).alias("_within")).where("query")
+    within = points.select(
+        "STN", "ds", "day", "query", "min_order", "orders", F.min("io").over(same_day).alias("_within")
+    ).where("query")
     # Later days: one row per station-day (query days included), running minimum over larger days.
     days = points.groupBy("STN", "day").agg(F.min("io").alias("_day_min"))
     later = Window.partitionBy("STN").orderBy(F.col("day").desc()).rowsBetween(Window.unboundedPreceding, -1)
     days = days.select("STN", "day", F.min("_day_min").over(later).alias("_after"))
     joined = within.join(days, ["STN", "day"], "left")
-    return joined.select("STN", "ds", F.least("_within", "_after").alias("first_order_ahead"))
+    return joined.select("STN", "ds", "min_order", "orders", F.least("_within", "_after").alias("first_order_ahead"))
 
 
 def observation_quality(obs: DataFrame) -> DataFrame:
@@ -62,7 +68,7 @@ def observation_quality(obs: DataFrame) -> DataFrame:
         F.min("ingest_order").alias("min_order"),
         F.count(F.lit(1)).alias("orders"),
     )
-    per_time = per_time.join(_first_order_ahead(per_time), ["STN", "ds"], "left")
+    per_time = _first_order_ahead(per_time)
     # A timestamp is revised when it was delivered under several ingest orders;
     # its earliest reading carries the mark so each timestamp counts once.
     revised_mark = (F.col("orders") > 1) & (F.col("ingest_order") == F.col("min_order"))
