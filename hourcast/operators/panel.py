@@ -169,6 +169,38 @@ def causal_panel(
     )
 
 
+def imputation_share(
+    obs: DataFrame,
+    prefix: str = "ST_",
+    order: str | Column = "ingest_order",
+    station: str = "STN",
+) -> DataFrame:
+    """Per series and calendar month of the panel: hours, and how many were imputed.
+
+    An hour's temperature is imputed when the hour has no kept reading with a
+    known temperature (inserted hours included); covariate gaps count the
+    weather values that were filled.  Only series with a known temperature, as
+    in the panel, take part.  Computed from the hourly grid, before any filling.
+    """
+    grid = hourly_grid(kept_hourly_rows(obs, prefix, order, station))
+    gaps = sum(F.col(c).isNull().cast("long") for c in WEATHER)
+    month = F.trunc(F.col("ds").cast("date"), "month")
+    agg = grid.groupBy("unique_id", month.alias("month")).agg(
+        F.count(F.lit(1)).alias("hours"),
+        F.count_if(F.col("y").isNull()).alias("imputed_y_hours"),
+        F.sum(gaps).alias("covariate_gaps"),
+    )
+    known = grid.where(F.col("y").isNotNull()).select("unique_id").distinct()
+    return agg.join(known, "unique_id", "left_semi").select(
+        "unique_id",
+        "month",
+        "hours",
+        "imputed_y_hours",
+        (F.col("imputed_y_hours") / F.col("hours")).alias("imputed_y_share"),
+        F.col("covariate_gaps").cast("long").alias("covariate_gaps"),
+    )
+
+
 def write_panel(panel: DataFrame, path: str) -> None:
     """Write the panel partitioned by series, replacing only the series written.
 

@@ -158,3 +158,11 @@ def model_scores_overall(aligned: DataFrame) -> DataFrame:
         F.avg(F.abs(e)).alias("mae"),
         F.sqrt(F.avg(e * e)).alias("rmse"),
     )
+
+
+def forecast_bias_by_hour(aligned: DataFrame) -> DataFrame:
+    """Error of each outside model by target hour of day (0-23): n, bias (yhat - y), MAE."""
+    e = F.col("yhat") - F.col("y")
+    return _pairs(aligned).groupBy("model", F.hour("target_ds").alias("hour")).agg(
+        F.count(F.lit(1)).alias("n"), F.avg(e).alias("bias"), F.avg(F.abs(e)).alias("mae")
+    )

@@ -2,8 +2,9 @@
 
 Each job takes a Spark session and the folder holding the stored tables and
 returns a DataFrame.  Jobs that build on the panel compute it once and cut its
-lineage with ``checkpoint()`` (the shared ``spark.checkpoint.dir``), which keeps
-the panel's per-series partitioning for the window steps that follow.
+lineage with ``checkpoint()`` into the shared ``spark.checkpoint.dir``, so the
+several passes that read it (bounds, joins, windows) do not rebuild it and a
+lost executor does not force a recomputation from the raw feed.
 """
 
 from __future__ import annotations
@@ -66,6 +67,11 @@ def panel_causal(spark: SparkSession, data_dir: str) -> DataFrame:
     return panel_ops.causal_panel(observations(spark, data_dir))
 
 
+def panel_imputation_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station and month: panel hours and how many had their temperature or covariates imputed."""
+    return panel_ops.imputation_share(observations(spark, data_dir))
+
+
 def last_value_forecast(spark: SparkSession, data_dir: str, horizon: int = 24) -> DataFrame:
     """Each station's last known temperature repeated for the next H hours."""
     return windows.last_value_forecast(observations(spark, data_dir), horizon)

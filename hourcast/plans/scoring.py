@@ -40,3 +40,8 @@ def skill_vs_naive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_scores_overall(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.model_scores_overall(_aligned(spark, data_dir)[0])
+
+
+def forecast_bias_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outside models' bias and MAE by target hour of day, to find diurnal errors."""
+    return scoring.forecast_bias_by_hour(_aligned(spark, data_dir)[0])
