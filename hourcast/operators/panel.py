@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hourcast.config import CALENDAR, COVARIATES, MEASURES, PANEL_COLUMNS, WEATHER
+from hourcast.config import CALENDAR, MEASURES, PANEL_COLUMNS, WEATHER
 from hourcast.functions.calendar import calendar_columns
 from hourcast.functions.numeric import nan_to_null
 from hourcast.functions.timecols import add_hours, epoch_hours, hours_between, on_the_hour
@@ -224,10 +224,10 @@ def read_panel(spark, path: str) -> DataFrame:
 
 
 __all__ = [
-    "COVARIATES",
     "causal_panel",
     "fill_and_interpolate",
     "hourly_grid",
+    "imputation_share",
     "kept_hourly_rows",
     "read_panel",
     "station_panel",

@@ -6,7 +6,6 @@ feature frame of the station panel (see ``hourcast.forecasting``).
 
 from __future__ import annotations
 
-import json
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -177,16 +176,11 @@ def model_training_run(
         }
         records.append(
             (fit.run_id, experiment, f"{m}_{fit.run_id[:8]}", "FINISHED", start, datetime.now(timezone.utc), params,
-             {k: float(v) for k, v in metrics.items() if v is not None}, json.dumps(get_groups(m)))
+             {k: float(v) for k, v in metrics.items() if v is not None})
         )
     schema = (
         "run_id string, experiment string, run_name string, status string, start_time timestamp, end_time timestamp, "
-        "params map<string,string>, metrics map<string,double>, features string"
+        "params map<string,string>, metrics map<string,double>"
     )
-    runs = spark.createDataFrame(records, schema)
-    runs.write.mode("append").parquet(f"{out}/runs")
-    return spark.read.parquet(f"{out}/runs").drop("features")
-
-
-def get_groups(model: str) -> list[str]:
-    return list(linear.get_spec(model).groups)
+    spark.createDataFrame(records, schema).write.mode("append").parquet(f"{out}/runs")
+    return spark.read.parquet(f"{out}/runs")
