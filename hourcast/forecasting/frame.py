@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from hourcast.config import DEFAULT_SPEC, WEATHER, ForecastSpec
 from hourcast.operators.common import attach_scalars
-from hourcast.operators.splits import covariate_stats, covariate_stats_wide, series_bounds, target_stats, window_split, with_time_index
+from hourcast.operators.splits import covariate_stats, covariate_stats_wide, index_rows, series_bounds, target_stats, window_split
 
 PATCH_HOURS = 24
 # Decay rates of the memory features and periods (hours) of the seasonal projections.
@@ -122,10 +122,9 @@ def forecast_frame(panel: DataFrame, spec: ForecastSpec = DEFAULT_SPEC) -> DataF
         ((F.col("y").cast("double") - F.col("center")) / F.col("scale")).alias("y"),
         *[((F.col(c).cast("double") - F.col(f"m_{c}")) / F.col(f"s_{c}")).alias(c) for c in WEATHER],
     )
-    indexed = with_time_index(scaled, spec.per_key)
-    bounds = series_bounds(indexed, spec)
+    bounds = series_bounds(panel, spec)
     w = Window.partitionBy("unique_id").orderBy("time_idx")
-    staged = indexed.join(bounds, "unique_id").select(
+    staged = index_rows(scaled, bounds).select(
         "unique_id",
         F.col("time_idx").alias("cutoff"),
         F.col("ds").alias("cutoff_ds"),

@@ -9,7 +9,7 @@ small) instead of another pass of window functions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourcast.config import CALENDAR, COVARIATES, DEFAULT_SPEC, WEATHER, ForecastSpec
@@ -17,13 +17,42 @@ from hourcast.operators.common import attach_scalars
 from hourcast.functions.timecols import hours_between
 
 
+def series_bounds(panel: DataFrame, spec: ForecastSpec = DEFAULT_SPEC) -> DataFrame:
+    """One row per series: first/last ds, the time origin, first/last index, M and the two cutoffs.
+
+    Everything comes from one aggregate of the panel; the global origin and the
+    global M are one-row aggregates of that small table.
+    """
+    b = panel.groupBy("unique_id").agg(F.min("ds").alias("first_ds"), F.max("ds").alias("last_ds"))
+    if spec.per_key:
+        b = b.withColumn("origin", F.col("first_ds"))
+    else:
+        b = attach_scalars(b, b.agg(F.min("first_ds").alias("origin")))
+    b = b.select(
+        "unique_id",
+        "first_ds",
+        "last_ds",
+        "origin",
+        hours_between("origin", "first_ds").alias("first_idx"),
+        hours_between("origin", "last_ds").alias("last_idx"),
+    )
+    if spec.per_key:
+        b = b.withColumn("max_idx", F.col("last_idx"))
+    else:
+        b = attach_scalars(b, b.agg(F.max("last_idx").alias("max_idx")))
+    val_cut, test_cut = clamp_cutoffs(F.col("max_idx"), spec)
+    return b.select("*", val_cut.alias("val_cut"), test_cut.alias("test_cut"))
+
+
+def index_rows(panel: DataFrame, bounds: DataFrame) -> DataFrame:
+    """Panel rows with ``time_idx`` and their series' bounds (a join against one row per series)."""
+    return panel.join(bounds, "unique_id").withColumn("time_idx", hours_between("origin", "ds"))
+
+
 def with_time_index(panel: DataFrame, per_key: bool = False) -> DataFrame:
     """Add ``time_idx``: whole hours since the earliest ds of the panel (or of the series)."""
-    if per_key:
-        origin = F.min("ds").over(Window.partitionBy("unique_id"))
-        return panel.withColumn("time_idx", hours_between(origin, "ds"))
-    origin = panel.agg(F.min("ds").alias("_origin"))
-    return attach_scalars(panel, origin).withColumn("time_idx", hours_between("_origin", "ds")).drop("_origin")
+    origins = series_bounds(panel, ForecastSpec(per_key=per_key)).select("unique_id", "origin")
+    return index_rows(panel, origins).drop("origin")
 
 
 def time_index(panel: DataFrame, per_key: bool = False) -> DataFrame:
@@ -40,24 +69,8 @@ def clamp_cutoffs(max_idx, spec: ForecastSpec):
     return val_cut, test_cut
 
 
-def series_bounds(indexed: DataFrame, spec: ForecastSpec = DEFAULT_SPEC) -> DataFrame:
-    """One row per series: first/last ds and index, M and the two cutoffs."""
-    b = indexed.groupBy("unique_id").agg(
-        F.min("ds").alias("first_ds"),
-        F.max("ds").alias("last_ds"),
-        F.min("time_idx").alias("first_idx"),
-        F.max("time_idx").alias("last_idx"),
-    )
-    if spec.per_key:
-        b = b.withColumn("max_idx", F.col("last_idx"))
-    else:
-        b = attach_scalars(b, b.agg(F.max("last_idx").alias("max_idx")))
-    val_cut, test_cut = clamp_cutoffs(F.col("max_idx"), spec)
-    return b.select("*", val_cut.alias("val_cut"), test_cut.alias("test_cut"))
-
-
 def split_cutoffs(panel: DataFrame, spec: ForecastSpec = DEFAULT_SPEC) -> DataFrame:
-    b = series_bounds(with_time_index(panel, spec.per_key), spec)
+    b = series_bounds(panel, spec)
     return b.select("unique_id", "max_idx", "val_cut", "test_cut")
 
 
@@ -80,7 +93,7 @@ def split_counts(panel: DataFrame, spec: ForecastSpec = DEFAULT_SPEC, strict: bo
     each split is an interval of c, so its count is the size of an intersection.
     """
     e, h = spec.encoder_hours, spec.horizon
-    b = series_bounds(with_time_index(panel, spec.per_key), spec)
+    b = series_bounds(panel, spec)
     lo_exist = F.col("first_idx") + (e - 1)
     hi_exist = F.col("last_idx") - h
 
@@ -102,15 +115,8 @@ def split_counts(panel: DataFrame, spec: ForecastSpec = DEFAULT_SPEC, strict: bo
     return out
 
 
-def _indexed_with_bounds(panel: DataFrame, spec: ForecastSpec) -> tuple[DataFrame, DataFrame]:
-    indexed = with_time_index(panel, spec.per_key)
-    bounds = series_bounds(indexed, spec)
-    return indexed, bounds
-
-
 def temporal_split(panel: DataFrame, spec: ForecastSpec = DEFAULT_SPEC) -> DataFrame:
-    indexed, bounds = _indexed_with_bounds(panel, spec)
-    j = indexed.join(bounds.select("unique_id", "val_cut", "test_cut"), "unique_id")
+    j = index_rows(panel, series_bounds(panel, spec))
     label = (
         F.when(F.col("time_idx") <= F.col("val_cut"), "train")
         .when(F.col("time_idx") <= F.col("test_cut"), "validation")
@@ -121,9 +127,8 @@ def temporal_split(panel: DataFrame, spec: ForecastSpec = DEFAULT_SPEC) -> DataF
 
 def training_rows(panel: DataFrame, spec: ForecastSpec = DEFAULT_SPEC) -> DataFrame:
     """Panel rows with time_idx <= val_cut."""
-    indexed, bounds = _indexed_with_bounds(panel, spec)
-    j = indexed.join(bounds.select("unique_id", "val_cut"), "unique_id")
-    return j.where(F.col("time_idx") <= F.col("val_cut")).drop("val_cut")
+    j = index_rows(panel, series_bounds(panel, spec))
+    return j.where(F.col("time_idx") <= F.col("val_cut")).select(*panel.columns, "time_idx")
 
 
 def _unit_scale(sd):
@@ -203,9 +208,8 @@ def feature_roles(panel: DataFrame, role: str = "calendar", spec: ForecastSpec =
     if role not in ("calendar", "all"):
         raise ValueError("role must be 'calendar' or 'all'")
     future = list(CALENDAR) + (list(WEATHER) if role == "all" else [])
-    indexed = with_time_index(panel, spec.per_key)
     ts = target_stats(panel, spec).select("unique_id", F.col("center").alias("y_center"), F.col("scale").alias("y_scale"))
-    j = indexed.join(ts, "unique_id")
+    j = index_rows(panel, series_bounds(panel, spec).select("unique_id", "origin")).join(ts, "unique_id")
     return j.select(
         "unique_id",
         "ds",

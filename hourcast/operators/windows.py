@@ -11,7 +11,7 @@ from hourcast.config import DEFAULT_SPEC, ForecastSpec
 from hourcast.functions.numeric import known
 from hourcast.functions.timecols import add_hours
 from hourcast.operators.dedupe import keep_first_delivery
-from hourcast.operators.splits import series_bounds, window_split, with_time_index
+from hourcast.operators.splits import index_rows, series_bounds, window_split
 
 
 def window_rows(
@@ -31,8 +31,7 @@ def window_rows(
     """
     e, h = spec.encoder_hours, spec.horizon
     fut_cols = list(covariates) if future_covariates is None else list(future_covariates)
-    indexed = with_time_index(panel, spec.per_key)
-    bounds = series_bounds(indexed, spec)
+    bounds = series_bounds(panel, spec)
     w = Window.partitionBy("unique_id").orderBy("time_idx")
     hist = w.rowsBetween(-(e - 1), 0)
     fut = w.rowsBetween(1, h)
@@ -44,7 +43,7 @@ def window_rows(
         arrays.append(F.collect_list(F.col(c).cast("double")).over(hist).alias(f"{c}_hist"))
     for c in fut_cols:
         arrays.append(F.collect_list(F.col(c).cast("double")).over(fut).alias(f"{c}_future"))
-    j = indexed.join(bounds, "unique_id")
+    j = index_rows(panel, bounds)
     split = window_split(F.col("time_idx"), bounds, spec)
     rows = j.select("unique_id", F.col("time_idx").alias("cutoff"), F.col("ds").alias("cutoff_ds"), split.alias("split"), *arrays)
     return rows.where(F.col("split").isNotNull())
@@ -85,8 +84,12 @@ def backtest_folds(panel: DataFrame, spec: ForecastSpec = DEFAULT_SPEC) -> DataF
     only when that hour is in the series' panel.  Generated from one row of
     bounds per series.
     """
+    return folds_from_bounds(series_bounds(panel, spec), spec)
+
+
+def folds_from_bounds(b: DataFrame, spec: ForecastSpec = DEFAULT_SPEC) -> DataFrame:
+    """Backtest fold rows generated from one row of bounds per series."""
     h, n = spec.horizon, spec.n_windows
-    b = series_bounds(with_time_index(panel, spec.per_key), spec)
     folds = b.select(
         "unique_id", "first_idx", "last_idx", "last_ds", F.explode(F.sequence(F.lit(1), F.lit(n))).alias("fold")
     )
@@ -108,21 +111,21 @@ def backtest_folds(panel: DataFrame, spec: ForecastSpec = DEFAULT_SPEC) -> DataF
     )
 
 
-def recent_panel_rows(panel: DataFrame, hours: int) -> DataFrame:
+def recent_panel_rows(panel: DataFrame, bounds: DataFrame, hours: int) -> DataFrame:
     """Panel rows in the last ``hours`` hours (plus the origin hour) of each series."""
-    last = panel.groupBy("unique_id").agg(F.max("ds").alias("_last_ds"))
-    j = panel.join(last, "unique_id")
+    j = panel.join(bounds.select("unique_id", F.col("last_ds").alias("_last_ds")), "unique_id")
     return j.where(F.col("ds") >= add_hours("_last_ds", -hours)).drop("_last_ds")
 
 
 def naive_backtest(panel: DataFrame, spec: ForecastSpec = DEFAULT_SPEC) -> DataFrame:
     """Last-value forecast scored over the backtest folds: n, MAE and RMSE per series.
 
-    Only the last N*H+1 hours of each series take part in the joins, so the
-    shuffles carry a bounded slice of the panel rather than all of it.
+    One aggregate of the panel gives the series bounds; the folds come from
+    them, and only the last N*H+1 hours of each series take part in the joins.
     """
-    folds = backtest_folds(panel, spec)
-    recent = recent_panel_rows(panel, spec.horizon * spec.n_windows).select(
+    bounds = series_bounds(panel, spec)
+    folds = folds_from_bounds(bounds, spec)
+    recent = recent_panel_rows(panel, bounds, spec.horizon * spec.n_windows).select(
         "unique_id", "ds", F.col("y").cast("double").alias("y")
     )
     target = recent.select("unique_id", F.col("ds").alias("target_ds"), "y")
@@ -158,6 +161,7 @@ def last_value_forecast(obs: DataFrame, horizon: int = DEFAULT_SPEC.horizon) ->
 
 __all__ = [
     "backtest_folds",
+    "folds_from_bounds",
     "flatten_windows",
     "last_value_forecast",
     "naive_backtest",
