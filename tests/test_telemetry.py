@@ -56,3 +56,26 @@ def test_stream_equals_batch_with_late_lines(spark):
     want_rates = sorted(map(tuple, telemetry.request_rate(batch).select("window_start", "method", "path", "status", "count").collect()))
     got_rates = sorted(map(tuple, spark.read.parquet(f"{folder}/rates").select("window_start", "method", "path", "status", "count").collect()))
     assert got_rates == want_rates
+
+
+def test_percentiles_within_rank_tolerance(spark, sf001):
+    import math
+
+    log = spark.read.parquet(f"{sf001}/request_log.parquet")
+    got = {(r["method"], r["path"], r["hour"]): r for r in telemetry.latency_percentiles(log).collect()}
+    events = telemetry.distinct_events(log).where(F.col("duration_s").isNotNull()).select(
+        "method", "path", telemetry.floor_instant("ts", 3600).alias("hour"), "duration_s"
+    )
+    groups = {}
+    for r in events.collect():
+        groups.setdefault((r["method"], r["path"], r["hour"]), []).append(r["duration_s"])
+    assert set(got) == set(groups)
+    for key, values in groups.items():
+        values.sort()
+        n = len(values)
+        assert got[key]["n"] == n
+        for q, col in ((0.5, "p50"), (0.95, "p95"), (0.99, "p99")):
+            v = got[key][col]
+            ranks = [i + 1 for i, x in enumerate(values) if x == v]
+            target = math.ceil(q * n)
+            assert ranks and min(abs(r - target) for r in ranks) <= 0.01 * n + 1e-9, (key, col)
