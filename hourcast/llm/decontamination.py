@@ -66,7 +66,8 @@ def leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     lengths = sorted(r["length"] for r in items.select("length").distinct().collect())  # ten values at most
 
     texts = documents.select("doc_id", row_key().alias("key"), words_of("text").alias("words"))
-    marks = with_fingerprints(items.where(F.col("length") == WINDOW)).select(F.explode("fingerprints").alias("mark")).distinct()
+    # Outer explodes throughout: for others Spark tests each array first, computing it twice.
+    marks = with_fingerprints(items.where(F.col("length") == WINDOW)).select(F.explode_outer("fingerprints").alias("mark")).where("mark is not null").distinct()
     marked = with_fingerprints(texts).select("key", F.size("words").alias("n_words"), F.explode_outer("fingerprints").alias("mark"))
     met = marked.join(marks.withColumn("met", F.lit(True)), "mark", "left")
     summary = store(met.groupBy("key").agg(F.first("n_words").cast("long").alias("n_words"), F.coalesce(F.bool_or("met"), F.lit(False)).alias("met")), "winnowed")
@@ -75,7 +76,7 @@ def leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     hits = None
     for length in lengths:
         among = suspects if length == WINDOW else documents
-        placed = among.select(row_key().alias("key"), words_of("text").alias("words")).select("key", F.posexplode(windows_of(length)).alias("start", "window"))
+        placed = among.select(row_key().alias("key"), words_of("text").alias("words")).select("key", F.posexplode_outer(windows_of(length)).alias("start", "window"))
         found = placed.join(item_windows(items.where(F.col("length") == length), length), "window")
         found = found.select("key", F.struct("start", (F.col("start") + length).alias("end")).alias("span"), "items")
         hits = found if hits is None else hits.union(found)

@@ -38,7 +38,8 @@ def drop_bitmaps(documents: DataFrame, min_documents: int = MIN_DOCUMENTS, keep_
     line keeps it, at its first place.  Blank lines are never dropped.  Rows equal in id and
     text are one document.
     """
-    numbered = documents.select(row_key().alias("key"), F.posexplode(lines(F.col("text"))).alias("position", "line"))
+    # There is always a line; an inner explode would split every text twice to make sure.
+    numbered = documents.select(row_key().alias("key"), F.posexplode_outer(lines(F.col("text"))).alias("position", "line"))
     keyed = numbered.withColumn("line", line_key(F.col("line"))).where(F.col("line") != "")
     # Two independent hashes: 96 bits tell lines apart at any corpus size.
     hashed = keyed.select("key", "position", F.struct(F.xxhash64("line").alias("a"), F.hash("line").alias("b")).alias("hash"))

@@ -1,13 +1,17 @@
 """Near-duplicate documents by an inverted join on MinHash coordinates.
 
-Each document's set of word shingles is reduced to forty minima.  Documents are posted
-under every minimum; two documents whose sets are 80 % alike share at least half of their
-minima but for a few pairs in a million.  So only documents with that many shared minima go
-on, and a pair must meet in the rarest of them.  Candidates are confirmed on the full sets.
+Each document's set of word shingles is reduced to forty coordinates of two minima each.
+Documents are posted under every coordinate; two documents whose sets are 80 % alike share
+at least a third of them but for a few pairs in a million.  So only documents with that many
+shared coordinates go on, and a pair must meet in the rarest of them.  Candidates are
+confirmed on the full sets.  A coordinate of two minima is rarely shared by documents that
+have only a common passage, whose pairs would otherwise flood the join.
 
 Texts with equal sets are one node, and pairs inside a component already found are never
 listed: each node is first compared with the most typical node it meets, which joins up a
 large group in linear time, and only nodes of different components are paired after that.
+Groups that this joins without all their links being confirmed are searched again by their
+rarest shingles.
 """
 
 from __future__ import annotations
@@ -26,15 +30,16 @@ from hourcast.llm.wordhash import BLANK_SEPARATED, mix, shingle_hashes, word_has
 from hourcast.sources.tables import read_table
 
 COORDINATES = 40
+MINIMA = 2  # per coordinate
 MISSED = 1e-5  # chance that a pair just alike enough shares too few coordinates
 SLICE = 8192  # shingles whose minima are taken at once
 
 
 def least_matches(similarity: float) -> int:
     """Coordinates that a pair of this similarity shares, except with chance ``MISSED``."""
-    k, missed = COORDINATES, 0.0
+    k, equal, missed = COORDINATES, similarity**MINIMA, 0.0
     for t in range(k + 1):
-        missed += comb(k, t) * similarity**t * (1 - similarity) ** (k - t)
+        missed += comb(k, t) * equal**t * (1 - equal) ** (k - t)
         if missed > MISSED:
             return max(1, t)
     return k
@@ -49,15 +54,18 @@ def sketches(documents: DataFrame, words: int) -> DataFrame:
     """Per row: ``doc_id``, ``n_shingles``, a 128-bit digest of the set and its coordinates."""
     kind = documents.schema["doc_id"].dataType.simpleString()
     names = ["doc_id", "n_shingles", "digest_a", "digest_b", "coordinates"]
-    salts = mix(np.arange(1, COORDINATES + 1, dtype=np.uint64))[:, None]
+    factors = mix(np.arange(1, MINIMA * COORDINATES + 1, dtype=np.uint64))[:, None] | np.uint64(1)
+    own = mix(np.arange(COORDINATES, dtype=np.uint64))
 
     def sketch(text: str | None) -> tuple[int, int, int, list[int]]:
         found = shingle_set(text, words)
         if not len(found):
             return 0, 0, 0, []
-        least = np.min([mix(found[i : i + SLICE] ^ salts).min(axis=1) for i in range(0, len(found), SLICE)], axis=0)
+        # The hashes are scrambled already: a product with an odd number orders them anew.
+        least = np.min([(found[i : i + SLICE] * factors).min(axis=1) for i in range(0, len(found), SLICE)], axis=0)
+        coordinates = mix(own + sum(mix(part + np.uint64(k)) for k, part in enumerate(least.reshape(MINIMA, -1))))
         a, b = mix(found).sum(), mix(found ^ np.uint64(0x5851F42D4C957F2D)).sum()
-        return len(found), int(a.astype(np.int64)), int(b.astype(np.int64)), least.astype(np.int64)
+        return len(found), int(a.astype(np.int64)), int(b.astype(np.int64)), coordinates.astype(np.int64)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -81,22 +89,26 @@ def full_sets(documents: DataFrame, words: int) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(run, f"node {kind}, shingles array<long>")
 
 
-def rarest_postings(nodes: DataFrame, matches: int) -> DataFrame:
+def rarest_postings(nodes: DataFrame) -> DataFrame:
     """Nodes that can have a partner, posted under the coordinates in which each pair must meet.
 
-    A partner shares ``matches`` coordinates, so all of those have two nodes at least, and one
-    of them is among any ``shared - matches + 1`` of the node's shared coordinates: the
-    rarest are taken.  ``typical`` is higher the more nodes share the node's coordinates.
+    A partner shares ``least`` of the node's coordinates, so as many are held by two nodes at
+    least, and one of them is among any ``shared - least + 1`` of those: the rarest are taken.
+    With a partner of the same size or larger it shares ``least_smaller``, so that their rarest
+    common coordinate is a ``near`` one of the smaller node.  ``typical`` is higher the more
+    nodes share the node's coordinates.
     """
-    posted = nodes.select("node", F.explode("coordinates").alias("coordinate"))
+    posted = nodes.select("node", F.struct("least", "least_smaller").alias("need"), F.explode_outer("coordinates").alias("coordinate"))
     common = posted.groupBy("coordinate").agg(F.count("*").alias("n")).where("n > 1")
-    shared = posted.join(common, "coordinate").groupBy("node").agg(F.sort_array(F.collect_list(F.struct("n", "coordinate"))).alias("shared"))
-    able = shared.where(F.size("shared") >= matches)
-    return able.select(
+    met = posted.join(common, "coordinate").groupBy("node")
+    shared = met.agg(F.max("need").alias("need"), F.sort_array(F.collect_list(F.struct("n", "coordinate"))).alias("shared"))
+    posted = shared.where(F.size("shared") >= F.col("need.least")).select(
         "node",
+        (F.size("shared") - F.col("need.least_smaller")).alias("last_near"),
         F.aggregate("shared", F.lit(0).cast("long"), lambda total, s: total + s["n"]).alias("typical"),
-        F.explode(F.slice("shared", 1, F.size("shared") - matches + 1)["coordinate"]).alias("coordinate"),
+        F.posexplode_outer(F.slice("shared", 1, F.size("shared") - F.col("need.least") + 1)["coordinate"]).alias("place", "coordinate"),
     )
+    return posted.select("node", "typical", "coordinate", (F.col("place") <= F.col("last_near")).alias("near"))
 
 
 def most_typical_partner(postings: DataFrame) -> DataFrame:
@@ -109,15 +121,22 @@ def most_typical_partner(postings: DataFrame) -> DataFrame:
 
 def pairs_across(postings: DataFrame, components: DataFrame) -> DataFrame:
     """Pairs of nodes that meet under a coordinate and belong to different components."""
-    placed = postings.select("node", "coordinate").join(components, "node", "left").select("node", "coordinate", F.coalesce("component", "node").alias("component"))
+    placed = postings.join(components, "node", "left").select("node", "coordinate", "near", F.coalesce("component", "node").alias("component"))
     several = placed.groupBy("coordinate").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     placed = store(placed.join(several.select("coordinate"), "coordinate"), "postings")
-    groups = placed.select("coordinate", "component").distinct()
-    left, right = (groups.withColumnRenamed("component", name) for name in ("low", "high"))
-    meeting = left.join(right, "coordinate").where("low < high")
-    a = placed.select("coordinate", F.col("component").alias("low"), F.col("node").alias("a"))
-    b = placed.select("coordinate", F.col("component").alias("high"), F.col("node").alias("b"))
-    return meeting.join(a, ["coordinate", "low"]).join(b, ["coordinate", "high"]).select("a", "b").distinct()
+    a = placed.where("near").select("coordinate", F.col("component").alias("one"), F.col("node").alias("a"))
+    b = placed.select("coordinate", F.col("component").alias("other"), F.col("node").alias("b"))
+    meeting = a.select("coordinate", "one").distinct().join(b.select("coordinate", "other").distinct(), "coordinate").where("one != other")
+    pairs = meeting.join(a, ["coordinate", "one"]).join(b, ["coordinate", "other"])
+    return pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+
+
+def agreeing(pairs: DataFrame, nodes: DataFrame, matches: int) -> DataFrame:
+    """The pairs that share at least ``matches`` coordinates."""
+    both = pairs.join(nodes.select(F.col("node").alias("a"), F.col("coordinates").alias("x")), "a")
+    both = both.join(nodes.select(F.col("node").alias("b"), F.col("coordinates").alias("y")), "b")
+    same = F.filter(F.zip_with("x", "y", lambda x, y: x == y), lambda equal: equal)
+    return both.where(F.size(same) >= matches).select("a", "b")
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -128,6 +147,23 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.where(100 * shared >= percent * (F.size("x") + F.size("y") - shared)).select("a", "b")
 
 
+def broken_families(sets: DataFrame, likely: DataFrame, sure: DataFrame, percent: int) -> DataFrame:
+    """Nodes that likely links join but confirmed ones don't, with their shingles as coordinates.
+
+    Such texts are alike, yet mostly too little.  Their edits are their rarest shingles, so
+    posting them under those brings together hardly any pair that is not alike enough.
+    """
+    placed = likely.withColumnRenamed("component", "family").join(sure, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    broken = placed.groupBy("family").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    members = placed.join(broken.select("family"), "family").select("node", "family")
+    return sets.join(members, "node").select(
+        "node",
+        F.ceil(F.size("shingles") * percent / 100).cast("int").alias("least"),
+        F.ceil(2 * F.size("shingles") * percent / (100 + percent)).cast("int").alias("least_smaller"),
+        F.transform("shingles", lambda s: F.xxhash64("family", s)).alias("coordinates"),
+    )
+
+
 def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose sets of ``words``-word shingles are ``percent`` % alike or more.
 
@@ -142,19 +178,18 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     usable = found.where("n_shingles > 0 and doc_id is not null")
     # Texts with equal sets are one node, named after the smallest of their ids.
     nodes = store(usable.groupBy("digest_a", "digest_b").agg(F.min("doc_id").alias("node"), F.first("coordinates").alias("coordinates")), "nodes")
-    postings = store(rarest_postings(nodes, matches), "postings")
-    wanted = postings.select(F.col("node").alias("doc_id")).distinct()
+    postings = store(rarest_postings(nodes.withColumns({"least": F.lit(matches), "least_smaller": F.lit(matches)})), "postings")
+
+    # Likely links show which nodes have a partner at all; only their full sets are gathered.
+    likely = store(agreeing(most_typical_partner(postings), nodes, matches), "pairs")
+    apart = agreeing(pairs_across(postings, smallest_reachable(likely)), nodes, matches)
+    likely = store(likely.union(apart), "pairs")
+    wanted = likely.select(F.col("a").alias("doc_id")).union(likely.select("b")).distinct()
     sets = store(full_sets(documents.select("doc_id", "text").join(wanted, "doc_id", "left_semi"), words), "shingle_sets")
 
-    links = store(confirmed(most_typical_partner(postings), sets, percent), "links")
-    components = smallest_reachable(links)
-    across = pairs_across(postings, components)
-    coordinates = nodes.select("node", "coordinates")
-    across = across.join(coordinates.select(F.col("node").alias("a"), F.col("coordinates").alias("x")), "a")
-    across = across.join(coordinates.select(F.col("node").alias("b"), F.col("coordinates").alias("y")), "b")
-    agreeing = F.size(F.filter(F.zip_with("x", "y", lambda x, y: x == y), lambda same: same))
-    more = confirmed(across.where(agreeing >= matches).select("a", "b"), sets, percent)
-    components = smallest_reachable(links.union(more))
+    links = store(confirmed(likely, sets, percent), "links")
+    again = store(rarest_postings(broken_families(sets, smallest_reachable(likely), smallest_reachable(links), percent)), "postings")
+    components = smallest_reachable(links.union(confirmed(pairs_across(again, smallest_reachable(links)), sets, percent)))
 
     named = nodes.join(components, "node", "left").select("digest_a", "digest_b", F.coalesce("component", "node").alias("component_id"))
     linked = usable.select("doc_id", "n_shingles", "digest_a", "digest_b").join(named, ["digest_a", "digest_b"])
