@@ -65,6 +65,7 @@ def leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     items = store(items.withColumn("length", F.least(F.size("words"), F.lit(WINDOW))), "benchmark_words")
     lengths = sorted(r["length"] for r in items.select("length").distinct().collect())  # ten values at most
 
+    documents = documents.select("doc_id", "text")
     texts = documents.select("doc_id", row_key().alias("key"), words_of("text").alias("words"))
     # Outer explodes throughout: for others Spark tests each array first, computing it twice.
     marks = with_fingerprints(items.where(F.col("length") == WINDOW)).select(F.explode_outer("fingerprints").alias("mark")).where("mark is not null").distinct()
