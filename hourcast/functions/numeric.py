@@ -23,5 +23,4 @@ def known(c: Column | str) -> Column:
 
 def integer_or_null(text: Column, to: str = "bigint") -> Column:
     """Cast text holding an optionally signed decimal integer; anything else (or overflow) is NULL."""
-    t = F.trim(text)
-    return F.when(t.rlike(INTEGER_TEXT), t.try_cast(to))
+    return F.when(text.rlike(INTEGER_TEXT), text.try_cast(to))

@@ -11,9 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MICROS_PER_HOUR = 3_600_000_000
-
-
 def epoch_ntz() -> Column:
     return F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
 
@@ -29,8 +26,12 @@ def add_hours(ts: Column | str, hours: Column | int) -> Column:
 
 
 def hours_between(start: Column | str, end: Column | str) -> Column:
-    """Whole hours from ``start`` to ``end`` (bigint)."""
-    return F.timestamp_diff("HOUR", col_(start), col_(end))
+    """Whole hours from ``start`` to ``end`` (bigint).
+
+    The difference of wall-clock times is an interval; ``timestamp_diff`` would first take
+    both through the session zone, and lose or gain an hour at its clock changes.
+    """
+    return (col_(end) - col_(start)).cast("interval hour").cast("bigint")
 
 
 def epoch_hours(ts: Column | str) -> Column:
@@ -40,12 +41,7 @@ def epoch_hours(ts: Column | str) -> Column:
 
 def on_the_hour(ts: Column | str) -> Column:
     """True when minutes, seconds and fractions are all zero."""
-    return F.timestamp_diff("MICROSECOND", epoch_ntz(), col_(ts)) % F.lit(MICROS_PER_HOUR) == 0
-
-
-def epoch_seconds(ts: Column | str) -> Column:
-    """Seconds since the epoch of an instant (``timestamp``), as a double with microseconds."""
-    return F.unix_micros(col_(ts)) / F.lit(1_000_000.0)
+    return (F.minute(col_(ts)) == 0) & (F.date_part(F.lit("SECOND"), col_(ts)) == 0)
 
 
 def floor_instant(ts: Column | str, seconds: int) -> Column:

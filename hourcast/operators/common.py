@@ -15,10 +15,3 @@ def attach_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """
     return df.join(F.broadcast(one_row), on=F.lit(True), how="inner")
 
-
-def check_small(df: DataFrame, max_rows: int, what: str) -> int:
-    """Count a table that is expected to stay small and fail when it does not."""
-    n = df.limit(max_rows + 1).count()
-    if n > max_rows:
-        raise ValueError(f"{what} has more than {max_rows} rows")
-    return n

@@ -23,5 +23,5 @@ def keep_first_delivery(
     """
     order_col = F.col(order) if isinstance(order, str) else order
     rest = [c for c in obs.columns if c not in keys]
-    kept = obs.groupBy(*keys).agg(F.min_by(F.struct(*rest), order_col).alias("_kept"))
-    return kept.select(*keys, *[F.col("_kept")[c].alias(c) for c in rest])
+    # One min_by per column keeps the aggregate hashed; a struct of them would have it sorted.
+    return obs.groupBy(*keys).agg(*(F.min_by(c, order_col).alias(c) for c in rest))

@@ -218,9 +218,26 @@ def write_panel(panel: DataFrame, path: str) -> None:
     )
 
 
-def read_panel(spark, path: str) -> DataFrame:
-    """Read a stored panel back in panel column order."""
-    return spark.read.parquet(path).select(*PANEL_COLUMNS)
+def validate_panel(panel: DataFrame) -> DataFrame:
+    """Return ``panel`` if it has the columns every model needs; fail naming those it lacks."""
+    missing = [c for c in ("unique_id", "ds", "y") if c not in panel.columns]
+    if missing:
+        raise ValueError(f"not a panel, columns missing: {', '.join(missing)}")
+    return panel
+
+
+def read_panel(spark, path: str, series: str | None = None) -> DataFrame:
+    """Read a stored panel back in panel column order, or one series of it, which must be there.
+
+    A series' rows lie in a folder of their own, so no other is read.
+    """
+    stored = validate_panel(spark.read.parquet(path))
+    if series is not None:
+        stored = stored.where(F.col("unique_id") == series)
+        if stored.isEmpty():
+            raise ValueError(f"no series {series} in {path}")
+    # Folder names that look like numbers come back as numbers.
+    return stored.withColumn("unique_id", F.col("unique_id").cast("string")).select(*PANEL_COLUMNS)
 
 
 __all__ = [
@@ -231,5 +248,6 @@ __all__ = [
     "kept_hourly_rows",
     "read_panel",
     "station_panel",
+    "validate_panel",
     "write_panel",
 ]

@@ -25,7 +25,7 @@ def _first_order_ahead(per_time: DataFrame) -> DataFrame:
     ds + 24 h are searched with a running minimum partitioned by (station, day),
     and all later days through a running minimum over one row per station-day.
     """
-    secs = F.timestamp_diff("SECOND", F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"), F.col("ds"))
+    secs = (F.col("ds") - F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")).cast("interval second").cast("bigint")
     day = F.floor(secs / _SECONDS_PER_DAY)
     real = per_time.select(
         "STN", "ds", secs.alias("t"), day.alias("day"), F.col("min_order").alias("io"), F.lit(False).alias("query"),

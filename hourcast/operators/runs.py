@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourcast.functions.numeric import integer_or_null, nan_to_null
-from hourcast.operators.common import check_small
 
 # Run parameters and the integer type each is read as.
 INT_PARAMS = {
@@ -24,7 +23,6 @@ INT_PARAMS = {
     "num_workers": "int",
 }
 METRICS = ["test_mae", "test_rmse", "val_loss"]
-ROSTER_LIMIT = 10_000
 
 
 def param(name: str) -> Column:
@@ -60,12 +58,11 @@ def _eligible(runs: DataFrame, roster: DataFrame) -> DataFrame:
     finished = runs.where(F.col("status") == "FINISHED").select(
         "run_id", "experiment", "start_time", "metrics", param("model").alias("model")
     )
-    return finished.join(F.broadcast(models), F.col("model") == F.col("_roster_model"), "left_semi")
+    return finished.join(models, F.col("model") == F.col("_roster_model"), "left_semi")
 
 
 def eligible_runs(runs: DataFrame, roster: DataFrame, experiment: str) -> DataFrame:
     """Finished runs of ``experiment`` whose model is on the roster; fails if the experiment has no runs."""
-    check_small(roster, ROSTER_LIMIT, "model roster")
     require_experiment(runs, experiment)
     scoped = runs.where(F.col("experiment") == experiment)
     return _eligible(scoped, roster).select("run_id", "model", "start_time")
@@ -79,7 +76,6 @@ def _latest(runs: DataFrame, roster: DataFrame) -> DataFrame:
 
 def latest_runs(runs: DataFrame, roster: DataFrame) -> DataFrame:
     """Newest eligible run per experiment and roster model (ties: smallest run_id), over all runs."""
-    check_small(roster, ROSTER_LIMIT, "model roster")
     return _latest(runs, roster).select("experiment", "model", "run_id", "start_time")
 
 
@@ -104,29 +100,14 @@ def _comparison_rows(latest: DataFrame, roster: DataFrame) -> DataFrame:
 
 def model_comparison(runs: DataFrame, roster: DataFrame, experiment: str) -> DataFrame:
     """One row per roster model in roster order with its latest run's metrics, NULL if never run."""
-    check_small(roster, ROSTER_LIMIT, "model roster")
     scoped = runs.where(F.col("experiment") == experiment)
-    rows = _comparison_rows(_latest(scoped, roster), F.broadcast(roster))
+    rows = _comparison_rows(_latest(scoped, roster), roster)
     return rows.select("position", "model", "run_id", *METRICS).orderBy("position")
 
 
 def experiment_comparisons(runs: DataFrame, roster: DataFrame) -> DataFrame:
-    """The model comparison of every experiment at once: one row per experiment and roster model.
-
-    The roster is a small configuration table (its size is checked), so it is
-    turned into a literal array and exploded per experiment instead of joined.
-    """
-    check_small(roster, ROSTER_LIMIT, "model roster")
-    entries = roster.select("position", "model").orderBy("position").collect()
-    roster_array = F.array(
-        *[F.struct(F.lit(r["position"]).cast("int").alias("position"), F.lit(r["model"]).alias("model")) for r in entries]
-    )
-    grid = (
-        runs.select("experiment")
-        .distinct()
-        .select("experiment", F.explode(roster_array).alias("_m"))
-        .select("experiment", "_m.position", "_m.model")
-    )
+    """The model comparison of every experiment at once: one row per experiment and roster model."""
+    grid = runs.select("experiment").distinct().crossJoin(roster.select("position", "model"))
     latest = _latest(runs, roster).select("experiment", "model", "run_id", *[metric(m).alias(m) for m in METRICS])
     return grid.join(latest, ["experiment", "model"], "left").select(
         "experiment", "position", "model", "run_id", *METRICS

@@ -24,10 +24,10 @@ def _series_key(stn: Column, prefix: str) -> Column:
 def surviving_forecasts(forecasts: DataFrame) -> DataFrame:
     """Per (model, stn, issued_at, step) the row with the largest forecast_id; NaN yhat is NULL."""
     kept = forecasts.groupBy("model", "stn", "issued_at", "step").agg(
-        F.max_by(F.struct("target_ds", "yhat"), "forecast_id").alias("_f")
+        F.max_by("target_ds", "forecast_id").alias("target_ds"), F.max_by("yhat", "forecast_id").alias("yhat")
     )
     return kept.select(
-        "model", "stn", "issued_at", "step", F.col("_f.target_ds").alias("target_ds"), nan_to_null("_f.yhat").alias("yhat")
+        "model", "stn", "issued_at", "step", "target_ds", nan_to_null("yhat").alias("yhat")
     )
 
 

@@ -108,9 +108,9 @@ def split_counts(panel: DataFrame, spec: ForecastSpec = DEFAULT_SPEC, strict: bo
     )
     out = out.withColumn("ok", (F.col("n_train") > 0) & (F.col("n_validation") > 0) & (F.col("n_test") > 0))
     if strict:
-        bad = out.where(~F.col("ok")).select("unique_id").orderBy("unique_id").limit(21).collect()
+        bad = out.where(~F.col("ok")).select("unique_id").orderBy("unique_id").collect()
         if bad:
-            names = ", ".join(r["unique_id"] for r in bad[:20]) + (" ..." if len(bad) > 20 else "")
+            names = ", ".join(r["unique_id"] for r in bad)
             raise ValueError(f"series with an empty split: {names}")
     return out
 

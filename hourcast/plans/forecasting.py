@@ -11,28 +11,32 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourcast.config import DEFAULT_SPEC, ForecastSpec, new_run_dir
+from hourcast.config import ForecastSpec, new_run_dir
 from hourcast.forecasting import linear
 from hourcast.forecasting.frame import forecast_frame
-from hourcast.operators.common import check_small
 from hourcast.operators.epochs import LOSS_COLUMNS
-from hourcast.operators.runs import ROSTER_LIMIT
 from hourcast.plans.preparation import built_panel
 from hourcast.sources.tables import read_table
 
+# Cutoffs per station: each one is validated and tested on its own last hours, whenever it reported.
+MODEL_SPEC = ForecastSpec(per_key=True)
+RUN_SCHEMA = (
+    "run_id string, experiment string, run_name string, status string, start_time timestamp, end_time timestamp, "
+    "params map<string,string>, metrics map<string,double>"
+)
 EPOCHS = 5
 PATIENCE = 3
 
 
-def feature_frame(spark: SparkSession, data_dir: str, spec: ForecastSpec = DEFAULT_SPEC) -> DataFrame:
+def feature_frame(spark: SparkSession, data_dir: str, spec: ForecastSpec = MODEL_SPEC) -> DataFrame:
     """The feature frame of the folder's panel, checkpointed so every epoch pass rereads it cheaply."""
     return forecast_frame(built_panel(spark, data_dir), spec).checkpoint()
 
 
 def _test_forecasts(spark: SparkSession, data_dir: str, model: str) -> DataFrame:
     frame = feature_frame(spark, data_dir)
-    fit = linear.fit_forecaster(frame, model, DEFAULT_SPEC.horizon, EPOCHS, PATIENCE)
-    return linear.predict(frame.where(F.col("split") == "test"), model, fit.weights, DEFAULT_SPEC.horizon)
+    fit = linear.fit_forecaster(frame, model, MODEL_SPEC.horizon, EPOCHS, PATIENCE)
+    return linear.predict(frame.where(F.col("split") == "test"), model, fit.weights, MODEL_SPEC.horizon)
 
 
 def covariate_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,17 +71,17 @@ def _log_rows(spark: SparkSession, fit: linear.FitResult) -> DataFrame:
 def fit_forecaster(spark: SparkSession, data_dir: str, model: str = "covariate") -> DataFrame:
     """Train one forecaster with early stopping; the per-epoch log with the kept epoch marked."""
     frame = feature_frame(spark, data_dir)
-    return _log_rows(spark, linear.fit_forecaster(frame, model, DEFAULT_SPEC.horizon, EPOCHS, PATIENCE))
+    return _log_rows(spark, linear.fit_forecaster(frame, model, MODEL_SPEC.horizon, EPOCHS, PATIENCE))
 
 
 def batch_predict(spark: SparkSession, data_dir: str, model: str = "patch", out_dir: str | None = None) -> DataFrame:
     """Fit and store a model, reload it from the store and forecast the test windows with it."""
     out = out_dir or new_run_dir(spark, "batch_predict")
     frame = feature_frame(spark, data_dir)
-    fit = linear.fit_forecaster(frame, model, DEFAULT_SPEC.horizon, EPOCHS, PATIENCE)
-    linear.save_models(spark, [fit], f"{out}/models", DEFAULT_SPEC.horizon, DEFAULT_SPEC.encoder_hours)
+    fit = linear.fit_forecaster(frame, model, MODEL_SPEC.horizon, EPOCHS, PATIENCE)
+    linear.save_models(spark, [fit], f"{out}/models", MODEL_SPEC.horizon, MODEL_SPEC.encoder_hours)
     stored = linear.load_model(spark, f"{out}/models", fit.run_id)
-    return linear.predict(frame.where(F.col("split") == "test"), stored.model, stored.weights, DEFAULT_SPEC.horizon)
+    return linear.predict(frame.where(F.col("split") == "test"), stored.model, stored.weights, MODEL_SPEC.horizon)
 
 
 def model_store(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -85,8 +89,8 @@ def model_store(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     out = out_dir or new_run_dir(spark, "model_store")
     frame = feature_frame(spark, data_dir)
     test = frame.where(F.col("split") == "test")
-    fits = [linear.fit_forecaster(frame, m, DEFAULT_SPEC.horizon, EPOCHS, PATIENCE) for m in linear.MODELS]
-    linear.save_models(spark, fits, f"{out}/models", DEFAULT_SPEC.horizon, DEFAULT_SPEC.encoder_hours)
+    fits = [linear.fit_forecaster(frame, m, MODEL_SPEC.horizon, EPOCHS, PATIENCE) for m in linear.MODELS]
+    linear.save_models(spark, fits, f"{out}/models", MODEL_SPEC.horizon, MODEL_SPEC.encoder_hours)
     checks = []
     for fit in fits:
         stored = linear.load_model(spark, f"{out}/models", fit.run_id)
@@ -107,8 +111,11 @@ def model_store(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return result
 
 
-def model_backtest(spark: SparkSession, data_dir: str, spec: ForecastSpec = DEFAULT_SPEC) -> DataFrame:
-    """Fit every model once on windows ending before each station's first fold, forecast all folds, score.
+def model_backtest(spark: SparkSession, data_dir: str, spec: ForecastSpec = MODEL_SPEC) -> DataFrame:
+    """Fit every model once on what precedes each station's first fold, forecast all folds, score.
+
+    Folds are the last windows of the test period, so scaling statistics, training and
+    validation windows all come from earlier hours.
 
     Fold k of a station has cutoff M_s - k*H (M_s its last hour), as in the naive backtest.
     """
@@ -120,7 +127,7 @@ def model_backtest(spark: SparkSession, data_dir: str, spec: ForecastSpec = DEFA
     is_fold = (back % h == 0) & (back >= h) & (back <= n * h)
     relabelled = j.select(
         *[c for c in frame.columns if c != "split"],
-        F.when(is_fold, "fold").when(F.col("cutoff") + h <= F.col("_m") - n * h, "train").alias("split"),
+        F.when(is_fold, "fold").when(F.col("split").isin("train", "validation"), F.col("split")).alias("split"),
     ).checkpoint()
     out = []
     for model in linear.MODELS:
@@ -145,18 +152,16 @@ def model_training_run(
     """
     out = out_dir or new_run_dir(spark, "model_training_run")
     roster = read_table(spark, data_dir, "model_roster")
-    check_small(roster, ROSTER_LIMIT, "model roster")
     names = models or [r["model"] for r in roster.orderBy("position").collect()]
     for m in names:
         linear.get_spec(m)
     frame = feature_frame(spark, data_dir)
     test = frame.where(F.col("split") == "test")
-    records = []
     for m in names:
         start = datetime.now(timezone.utc)
-        fit = linear.fit_forecaster(frame, m, DEFAULT_SPEC.horizon, EPOCHS, PATIENCE)
+        fit = linear.fit_forecaster(frame, m, MODEL_SPEC.horizon, EPOCHS, PATIENCE)
         scored = linear.score(linear.predict(test, m, fit.weights)).first()
-        linear.save_models(spark, [fit], f"{out}/models", DEFAULT_SPEC.horizon, DEFAULT_SPEC.encoder_hours)
+        linear.save_models(spark, [fit], f"{out}/models", MODEL_SPEC.horizon, MODEL_SPEC.encoder_hours)
         log = _log_rows(spark, fit).select("run_id", "epoch", F.lit(None).cast("bigint").alias("step"), *[
             (F.col(c) if c in ("train_loss_epoch", "val_MAE", "val_RMSE", "val_loss") else F.lit(None).cast("double")).alias(c)
             for c in LOSS_COLUMNS
@@ -166,21 +171,18 @@ def model_training_run(
         metrics = {"test_mae": scored["mae"] if scored else None, "test_rmse": scored["rmse"] if scored else None, "val_loss": best}
         params = {
             "station_id": "all",
-            "horizon_hours": str(DEFAULT_SPEC.horizon),
-            "encoder_hours": str(DEFAULT_SPEC.encoder_hours),
-            "n_windows": str(DEFAULT_SPEC.n_windows),
+            "horizon_hours": str(MODEL_SPEC.horizon),
+            "encoder_hours": str(MODEL_SPEC.encoder_hours),
+            "n_windows": str(MODEL_SPEC.n_windows),
             "epochs": str(EPOCHS),
             "batch_size": "0",
             "num_workers": "0",
             "model": m,
         }
-        records.append(
-            (fit.run_id, experiment, f"{m}_{fit.run_id[:8]}", "FINISHED", start, datetime.now(timezone.utc), params,
-             {k: float(v) for k, v in metrics.items() if v is not None})
+        record = (
+            fit.run_id, experiment, f"{m}_{fit.run_id[:8]}", "FINISHED", start, datetime.now(timezone.utc), params,
+            {k: float(v) for k, v in metrics.items() if v is not None},
         )
-    schema = (
-        "run_id string, experiment string, run_name string, status string, start_time timestamp, end_time timestamp, "
-        "params map<string,string>, metrics map<string,double>"
-    )
-    spark.createDataFrame(records, schema).write.mode("append").parquet(f"{out}/runs")
+        # Written as the model finishes, so that a later failure leaves no model without its record.
+        spark.createDataFrame([record], RUN_SCHEMA).write.mode("append").parquet(f"{out}/runs")
     return spark.read.parquet(f"{out}/runs")

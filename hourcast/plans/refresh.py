@@ -22,7 +22,8 @@ from hourcast.operators import panel as panel_ops
 
 
 def write_watermark(spark: SparkSession, state_path: str, watermark: int) -> None:
-    spark.createDataFrame([(int(watermark),)], "watermark bigint").coalesce(1).write.mode("overwrite").parquet(state_path)
+    """Record a watermark beside the earlier ones: the largest counts, and none is lost if the write stops."""
+    spark.createDataFrame([(int(watermark),)], "watermark bigint").coalesce(1).write.mode("append").parquet(state_path)
 
 
 def read_watermark(spark: SparkSession, state_path: str) -> int:

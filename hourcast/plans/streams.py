@@ -17,15 +17,19 @@ from hourcast.streaming import jobs
 
 
 def _stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    schema = read_table(spark, data_dir, table).schema
-    return jobs.read_stream(spark, data_dir, schema, file_glob=f"{table}.parquet")
+    """Stream a table's part files, or the one file that holds it."""
+    stored, name = read_table(spark, data_dir, table), f"{table}.parquet"
+    if any(f.endswith(f"/{name}") for f in stored.inputFiles()):
+        return jobs.read_stream(spark, data_dir, stored.schema, file_glob=name)
+    return jobs.read_stream(spark, f"{data_dir.rstrip('/')}/{name}", stored.schema, file_glob="*.parquet")
 
 
 def observation_feed_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Ingest the observation feed as a stream into the deduplicated station-hour table."""
     out = out_dir or new_run_dir(spark, "observation_feed_stream")
     jobs.observation_feed(_stream(spark, data_dir, "observations"), f"{out}/table", f"{out}/checkpoint")
-    return spark.read.parquet(f"{out}/table").select(*jobs.DEDUPE_COLUMNS)
+    # Partition values come back in the narrowest type that holds them.
+    return spark.read.parquet(f"{out}/table").select(*jobs.DEDUPE_COLUMNS).withColumn("STN", F.col("STN").cast("bigint"))
 
 
 def forecast_service_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -117,8 +117,14 @@ def archive_lines(archives: DataFrame) -> DataFrame:
     return archives.select("path", "content").mapInPandas(unzip_lines, LINE_SCHEMA)
 
 
+def _trim(text: Column) -> Column:
+    """The field without white space of any kind around it."""
+    return F.regexp_replace(text, r"^\s+|\s+$", "")
+
+
 def _is_int(text: Column) -> Column:
-    return F.trim(text).rlike(INTEGER_TEXT)
+    """An integer that fits 64 bits."""
+    return _trim(text).rlike(INTEGER_TEXT) & _trim(text).try_cast("bigint").isNotNull()
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
@@ -130,14 +136,14 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     """
     line = F.col("line")
     fields = F.split(line, ",", -1)
-    first = F.trim(F.regexp_replace(F.try_element_at(fields, F.lit(1)), "#", ""))
+    first = _trim(F.regexp_replace(F.try_element_at(fields, F.lit(1)), "#", ""))
     blank = line.rlike(r"^\s*$")
     comment = line.startswith("#")
     header = ~blank & (first == "STN")
     kind = F.when(blank, "blank").when(header, "header").when(comment, "comment").otherwise("data")
     f = [F.try_element_at(fields, F.lit(i + 1)) for i in range(len(FIELDS))]
-    date = F.trim(f[1])
-    hour = F.trim(f[2])
+    date = _trim(f[1])
+    hour = _trim(f[2])
     good = (
         (F.size(fields) == len(FIELDS))
         & _is_int(f[0])
@@ -150,7 +156,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     junk = F.aggregate(
         F.slice(fields, 4, 8),
         F.lit(0),
-        lambda acc, v: acc + F.when((F.trim(v) != "") & ~F.trim(v).rlike(INTEGER_TEXT), 1).otherwise(0),
+        lambda acc, v: acc + F.when((_trim(v) != "") & ~_trim(v).rlike(INTEGER_TEXT), 1).otherwise(0),
     )
     return lines.select(
         "*",
@@ -191,7 +197,7 @@ def header_audit(classified: DataFrame) -> DataFrame:
 
 
 def _value(text: Column, field: str) -> Column:
-    t = F.trim(text)
+    t = _trim(text)
     v = F.when(t.rlike(INTEGER_TEXT), t.try_cast("bigint")).cast("double")
     return v / 10.0 if field in TENTHS else v
 
@@ -201,19 +207,19 @@ def parse_observations(classified: DataFrame) -> DataFrame:
     good = classified.where((F.col("kind") == "data") & ~F.col("bad"))
     fields = F.split(F.col("line"), ",", -1)
     f = {name: F.try_element_at(fields, F.lit(i + 1)) for i, name in enumerate(FIELDS)}
-    date = F.trim(f["DATE"])
+    date = _trim(f["DATE"])
     ds = F.try_make_timestamp_ntz(
         F.substring(date, 1, 4).cast("int"),
         F.substring(date, 5, 2).cast("int"),
         F.substring(date, 7, 2).cast("int"),
-        F.trim(f["HOUR"]).cast("int"),
+        _trim(f["HOUR"]).cast("int"),
         F.lit(0),
         F.lit(0),
     )
     return good.select(
         "path",
         "line_no",
-        F.trim(f["STN"]).cast("bigint").alias("STN"),
+        _trim(f["STN"]).cast("bigint").alias("STN"),
         ds.alias("ds"),
         *[_value(f[src], src).alias(dst) for src, dst in VALUE_COLUMNS.items()],
     )
