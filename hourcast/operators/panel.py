@@ -231,13 +231,13 @@ def read_panel(spark, path: str, series: str | None = None) -> DataFrame:
 
     A series' rows lie in a folder of their own, so no other is read.
     """
-    stored = validate_panel(spark.read.parquet(path))
+    # Folder names that look like numbers come back as numbers.
+    stored = validate_panel(spark.read.parquet(path)).withColumn("unique_id", F.col("unique_id").cast("string"))
     if series is not None:
         stored = stored.where(F.col("unique_id") == series)
         if stored.isEmpty():
             raise ValueError(f"no series {series} in {path}")
-    # Folder names that look like numbers come back as numbers.
-    return stored.withColumn("unique_id", F.col("unique_id").cast("string")).select(*PANEL_COLUMNS)
+    return stored.select(*PANEL_COLUMNS)
 
 
 __all__ = [
