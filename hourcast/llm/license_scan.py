@@ -50,8 +50,13 @@ class Notices:
         # Likeness of the least similar window that still holds enough of a template.
         least = min(math.ceil(CONTAINED * len(s)) / (self.width + len(s) - math.ceil(CONTAINED * len(s))) for s in self.sets)
         bands = math.ceil(math.log(MISSED) / math.log(1 - least)) if least < 1 else 1
-        self.salts = mix(np.arange(1, bands + 1, dtype=np.uint64))
-        self.minima = np.array([[mix(s ^ salt).min() for s in self.sets] for salt in self.salts])
+        # Shingle hashes are scrambled already: a product with an odd number orders them anew.
+        self.factors = mix(np.arange(1, bands + 1, dtype=np.uint64)) | np.uint64(1)
+        self.minima = np.array([[(s * factor).min() for s in self.sets] for factor in self.factors])
+        # Most windows are ruled out by twelve bits of their minimum.
+        self.possible = np.zeros((bands, 4096), bool)
+        for row, minima in zip(self.possible, self.minima):
+            row[minima & np.uint64(4095)] = True
 
     def windows(self, shingles: np.ndarray) -> np.ndarray:
         """First shingle of every window."""
@@ -62,13 +67,13 @@ class Notices:
         starts, found = self.windows(shingles), set()
         width = min(self.width, len(shingles))
         starts = np.minimum(starts, len(shingles) - width)
-        for salt, minima in zip(self.salts, self.minima):
+        for factor, minima, possible in zip(self.factors, self.minima, self.possible):
             # Minima over spans of 1, 2, 4, ... shingles; two such spans cover a window.
-            least, span = mix(shingles ^ salt), 1
+            least, span = shingles * factor, 1
             while 2 * span <= width:
                 least, span = np.minimum(least[:-span], least[span:]), 2 * span
             of_window = np.minimum(least[starts], least[starts + width - span])
-            for w in np.flatnonzero(np.isin(of_window, minima)):
+            for w in np.flatnonzero(possible[of_window & np.uint64(4095)]):
                 found.update((int(starts[w]), int(t)) for t in np.flatnonzero(minima == of_window[w]))
         return found
 
