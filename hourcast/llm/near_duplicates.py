@@ -10,8 +10,8 @@ have only a common passage, whose pairs would otherwise flood the join.
 Texts with equal sets are one node, and pairs inside a component already found are never
 listed: each node is first compared with the most typical node it meets, which joins up a
 large group in linear time, and only nodes of different components are paired after that.
-Groups that this joins without all their links being confirmed are searched again by their
-rarest shingles.
+Groups that this joins without all their links being confirmed are searched again by what
+sets their members apart from the group's centre.
 """
 
 from __future__ import annotations
@@ -147,21 +147,68 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.where(100 * shared >= percent * (F.size("x") + F.size("y") - shared)).select("a", "b")
 
 
-def broken_families(sets: DataFrame, likely: DataFrame, sure: DataFrame, percent: int) -> DataFrame:
-    """Nodes that likely links join but confirmed ones don't, with their shingles as coordinates.
+def broken_families(likely: DataFrame, sure: DataFrame) -> DataFrame:
+    """Nodes that likely links join but confirmed ones don't: ``node``, ``family`` and its ``centre``, the node with most likely links."""
+    families, linked = smallest_reachable(likely), smallest_reachable(sure)
+    placed = families.withColumnRenamed("component", "family").join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    ends = likely.select(F.col("a").alias("node")).union(likely.select("b")).groupBy("node").agg(F.count("*").alias("n"))
+    centres = placed.join(ends, "node").groupBy("family").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.max_by("node", F.struct("n", "node")).alias("centre")
+    )
+    return placed.join(centres.where("low < high"), "family").select("node", "family", "centre")
+
 
-    Such texts are alike, yet mostly too little.  Their edits are their rarest shingles, so
-    posting them under those brings together hardly any pair that is not alike enough.
+def edits(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """How each member differs from its family's centre.
+
+    ``edits`` are the shingles that only one of both has.  Two members differ in the edits that
+    only one of them has, so they are alike enough just when their ``slack`` together is at most
+    2 * (100 + percent) for each edit they share.
     """
-    placed = likely.withColumnRenamed("component", "family").join(sure, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    broken = placed.groupBy("family").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    members = placed.join(broken.select("family"), "family").select("node", "family")
-    return sets.join(members, "node").select(
-        "node",
-        F.ceil(F.size("shingles") * percent / 100).cast("int").alias("least"),
-        F.ceil(2 * F.size("shingles") * percent / (100 + percent)).cast("int").alias("least_smaller"),
-        F.transform("shingles", lambda s: F.xxhash64("family", s)).alias("coordinates"),
-    )
+    both = members.join(sets, "node").join(sets.select(F.col("node").alias("centre"), F.col("shingles").alias("other")), "centre")
+    changed = F.concat(F.array_except("shingles", "other"), F.array_except("other", "shingles"))
+    both = both.select("node", "family", F.size("shingles").cast("long").alias("n"), changed.alias("edits"))
+    return both.select("node", "family", "edits", ((100 + percent) * F.size("edits") - (100 - percent) * F.col("n")).alias("slack"))
+
+
+def nearest_to_centre(edited: DataFrame) -> DataFrame:
+    """Links to the member with least slack of all that are alike enough whatever edits they share.
+
+    Two members that are alike enough without sharing edits are both linked to it.
+    """
+    nearest = edited.groupBy("family").agg(F.min(F.struct("slack", "node")).alias("nearest"))
+    return edited.join(nearest, "family").where("slack + nearest.slack <= 0").select(F.col("node").alias("a"), F.col("nearest.node").alias("b"))
+
+
+def sharing_edits(edited: DataFrame, components: DataFrame, percent: int) -> DataFrame:
+    """Links between members of different components, which must share edits.
+
+    One end of such a link lies outside the component around the family's centre.  Members are
+    posted under the edits that someone outside has, rarest first.  Where two meet first, both
+    must have enough edits left to make up for their slack.
+    """
+    each = 2 * (100 + percent)
+    placed = edited.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    families = placed.groupBy("family").agg(F.min(F.struct("slack", "component")).alias("nearest"))
+    placed = placed.join(families, "family").withColumn("outside", F.col("component") != F.col("nearest.component"))
+    bounds = placed.where("outside").groupBy("family").agg(F.min("slack").alias("least_outside"))
+    placed = placed.join(bounds, "family").select("node", "family", "component", "outside", "slack", "least_outside", F.col("nearest.slack").alias("least"), "edits")
+
+    held = placed.select("node", "family", "outside", F.explode("edits").alias("edit"))
+    shared = held.groupBy("family", "edit").agg(F.count("*").alias("n"), F.max("outside").alias("wanted")).where("n > 1 and wanted")
+    order = held.join(shared, ["family", "edit"]).groupBy("node").agg(F.sort_array(F.collect_list(F.struct("n", "edit")))["edit"].alias("shared"))
+    posted = placed.drop("edits").join(order, "node").select("*", F.posexplode("shared").alias("place", "edit")).withColumn("left", F.size("shared") - F.col("place"))
+    posted = store(posted.where(f"{each} * left >= slack + if(outside, least, least_outside)").drop("shared", "place", "least", "least_outside"), "postings")
+
+    a = posted.where("outside").select("family", "edit", *(F.col(c).alias(f"{c}_a") for c in ("node", "component", "slack", "left")))
+    b = posted.select("family", "edit", *(F.col(c).alias(f"{c}_b") for c in ("node", "component", "slack", "left")))
+    enough = F.expr(f"component_a != component_b and {each} * least(left_a, left_b) >= slack_a + slack_b")
+    met = a.join(b, (a["family"] == b["family"]) & (a["edit"] == b["edit"]) & enough)
+    pairs = met.select(F.greatest("node_a", "node_b").alias("a"), F.least("node_a", "node_b").alias("b")).distinct()
+
+    both = pairs.join(edited.select(F.col("node").alias("a"), F.col("edits").alias("x"), F.col("slack").alias("slack_a")), "a")
+    both = both.join(edited.select(F.col("node").alias("b"), F.col("edits").alias("y"), F.col("slack").alias("slack_b")), "b")
+    return both.where(each * F.size(F.array_intersect("x", "y")) >= F.col("slack_a") + F.col("slack_b")).select("a", "b")
 
 
 def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -188,8 +235,9 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     sets = store(full_sets(documents.select("doc_id", "text").join(wanted, "doc_id", "left_semi"), words), "shingle_sets")
 
     links = store(confirmed(likely, sets, percent), "links")
-    again = store(rarest_postings(broken_families(sets, smallest_reachable(likely), smallest_reachable(links), percent)), "postings")
-    components = smallest_reachable(links.union(confirmed(pairs_across(again, smallest_reachable(links)), sets, percent)))
+    edited = store(edits(broken_families(likely, links), sets, percent), "edits")
+    links = store(links.union(nearest_to_centre(edited)), "links")
+    components = smallest_reachable(links.union(sharing_edits(edited, smallest_reachable(links), percent)))
 
     named = nodes.join(components, "node", "left").select("digest_a", "digest_b", F.coalesce("component", "node").alias("component_id"))
     linked = usable.select("doc_id", "n_shingles", "digest_a", "digest_b").join(named, ["digest_a", "digest_b"])

@@ -163,7 +163,8 @@ def test_repeated_lines(docs, texts, nothing, keep_first):
     assert line_dedup.drop_repeated_lines(nothing).count() == 0
 
 
-def test_near_duplicates(docs, texts, nothing):
+def plain_groups(texts: list[tuple[int | None, str | None, str]]) -> dict[int | None, int | None]:
+    """Smallest id reachable over documents that are 80 % alike, from all pairs."""
     sets = {}
     for i, t, _ in texts:
         words = lower(t or "").encode().split()
@@ -173,12 +174,36 @@ def test_near_duplicates(docs, texts, nothing):
         if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]) and group[a] != group[b]:
             old, new = max(group[a], group[b]), min(group[a], group[b])
             group = {i: new if g == old else g for i, g in group.items()}
+    return group
+
+
+def test_near_duplicates(docs, texts, nothing):
     got = near_duplicates.near_duplicates(docs, words=2).collect()
     assert len(got) == len(texts)
-    assert {r["doc_id"]: r["component_id"] for r in got} == group
+    assert {r["doc_id"]: r["component_id"] for r in got} == plain_groups(texts)
     assert near_duplicates.near_duplicates(nothing).count() == 0
 
 
+def test_near_duplicates_far_from_the_centre_of_their_group(spark):
+    """Made-up variants of one text: some groups of them share edits that set them apart from the rest."""
+    rng = random.Random(3)
+    base, rows = sentence(rng, 150).split(), []
+    for group in range(5):
+        common = rng.sample(range(150), 9 + group)
+        for member in range(8):
+            words = list(base)
+            for place in common if group else ():
+                words[place] = f"group{group}x{place}"
+            for place in rng.sample(range(150), member):
+                words[place] = f"own{group}x{member}x{place}"
+            rows.append((len(rows), " ".join(words), "en"))
+    rng.shuffle(rows)
+    expected = plain_groups(rows)
+    assert len(set(expected.values())) > 2
+    got = near_duplicates.near_duplicates(spark.createDataFrame(rows, SCHEMA), words=2).collect()
+    assert {r["doc_id"]: r["component_id"] for r in got} == expected
+
+
 def test_benchmark_passages(spark, docs, texts, nothing):
     words = lambda t: re.findall("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+", lower(t or ""))
     long_one, near = texts[10][1] or "", texts[60][1]
