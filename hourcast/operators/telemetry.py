@@ -66,7 +66,11 @@ def _window_end(start: Column) -> Column:
 def request_rate(log: DataFrame) -> DataFrame:
     """Requests per second over sliding 5-minute windows every 15 s, per method, path and status."""
     ev = distinct_events(log).select(*LABELS, floor_instant("ts", SLIDE_SECONDS).alias("slot"))
-    per_slot = ev.groupBy("slot", *LABELS).agg(F.count(F.lit(1)).alias("n"))
+    return rates_of_slots(ev.groupBy("slot", *LABELS).agg(F.count(F.lit(1)).alias("n")))
+
+
+def rates_of_slots(per_slot: DataFrame) -> DataFrame:
+    """Rates per sliding window from the number ``n`` of requests in each 15-second ``slot`` and label set."""
     fanned = per_slot.select(F.explode(_slot_windows(F.col("slot"))).alias("window_start"), *LABELS, "n")
     agg = fanned.groupBy("window_start", *LABELS).agg(F.sum("n").alias("count"))
     return agg.select(

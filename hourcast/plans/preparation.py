@@ -9,6 +9,8 @@ lost executor does not force a recomputation from the raw feed.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hourcast.config import DEFAULT_SPEC, ForecastSpec, new_run_dir
@@ -109,11 +111,17 @@ def feature_roles(spark: SparkSession, data_dir: str, role: str = "calendar", sp
     return splits.feature_roles(built_panel(spark, data_dir), role, spec)
 
 
-def window_dataset(spark: SparkSession, data_dir: str, spec: ForecastSpec = DEFAULT_SPEC, out_dir: str | None = None) -> DataFrame:
-    """Build every full window with its split, write it partitioned by split and return it."""
+def window_dataset(
+    spark: SparkSession, data_dir: str, spec: ForecastSpec = DEFAULT_SPEC, out_dir: str | None = None, covariates: Sequence[str] = ()
+) -> DataFrame:
+    """Build every full window with its split, write it partitioned by split and return it.
+
+    Each of the panel columns in ``covariates`` adds ``<c>_hist`` and ``<c>_future``.
+    """
     out = out_dir or new_run_dir(spark, "window_dataset")
-    windows.write_windows(windows.window_dataset(built_panel(spark, data_dir), spec), out)
-    return spark.read.parquet(out).select("unique_id", "cutoff", "split", "y_hist", "y_future")
+    built = windows.window_dataset(built_panel(spark, data_dir), spec, covariates)
+    windows.write_windows(built, out)
+    return spark.read.parquet(out).select(built.columns)
 
 
 def flatten_windows(spark: SparkSession, data_dir: str, spec: ForecastSpec = DEFAULT_SPEC) -> DataFrame:

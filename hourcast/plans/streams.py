@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourcast.config import new_run_dir
-from hourcast.operators.telemetry import LABELS, WINDOW_SECONDS
+from hourcast.operators.telemetry import LABELS, rates_of_slots
 from hourcast.sources.tables import read_table
 from hourcast.streaming import jobs
 
@@ -49,8 +49,5 @@ def request_counts(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def request_rate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Requests per second over sliding 5-minute windows every 15 s, from the access log as a stream."""
     out = out_dir or new_run_dir(spark, "request_rate")
-    jobs.request_rates(_stream(spark, data_dir, "request_log"), f"{out}/table", f"{out}/checkpoint")
-    t = spark.read.parquet(f"{out}/table")
-    return t.select(
-        "window_start", "window_end", *LABELS, "count", (F.col("count") / F.lit(float(WINDOW_SECONDS))).alias("rate")
-    )
+    jobs.request_slots(_stream(spark, data_dir, "request_log"), f"{out}/slots", f"{out}/checkpoint")
+    return rates_of_slots(spark.read.parquet(f"{out}/slots"))

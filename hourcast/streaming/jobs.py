@@ -7,11 +7,11 @@ a restart cannot double-count:
 * ``observation_feed``: upsert of the earliest delivered reading per station-hour.
 * ``forecast_answers``: stateless answers into the exactly-once file sink.
 * ``request_counts``: distinct requests per label set (dedupe state plus a running count).
-* ``request_rates``: distinct requests per sliding 5-minute window and label set.
+* ``request_slots``: distinct requests per 15-second slot and label set.
 
 Lateness: the telemetry streams count every event however late it arrives, so
 they keep no watermark and their state grows with the distinct event ids and
-windows seen; ``allowed_lateness`` bounds it at the price of dropping lines
+slots seen; ``allowed_lateness`` bounds it at the price of dropping lines
 later than that.
 """
 
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hourcast.operators import requests as req
-from hourcast.operators.telemetry import LABELS, SLIDE_SECONDS, WINDOW_SECONDS
+from hourcast.operators.telemetry import LABELS, SLIDE_SECONDS
 from hourcast.streaming.upsert import merge_batch
 
 DEDUPE_COLUMNS = ["STN", "ds", "ingest_order", "y", "FH", "FF", "FX", "U", "P", "Q", "RH"]
@@ -104,24 +104,22 @@ def request_counts(
     return _run(writer, available_now)
 
 
-def request_rates(
+def request_slots(
     log: DataFrame, table_path: str, checkpoint: str, available_now: bool = True, allowed_lateness: str | None = None
 ):
-    """Distinct requests per sliding 5-minute window (every 15 s) and label set.
+    """Distinct requests ``n`` per 15-second ``slot`` and label set, from which sliding rates are read.
 
-    Updated windows are upserted into a table partitioned by window day (days
+    Updated slots are upserted into a table partitioned by day (days
     since the epoch, independent of the session time zone); the
     merge keeps the largest count, which is the latest one because counts only
     grow, so a replayed batch changes nothing.
     """
     ev = _dedupe_events(log, allowed_lateness)
-    win = F.window("ts", f"{WINDOW_SECONDS} seconds", f"{SLIDE_SECONDS} seconds")
-    counts = ev.groupBy(win.alias("w"), *LABELS).agg(F.count(F.lit(1)).alias("count"))
+    counts = ev.groupBy(F.window("ts", f"{SLIDE_SECONDS} seconds").alias("w"), *LABELS).agg(F.count(F.lit(1)).alias("n"))
     rows = counts.select(
-        F.col("w.start").alias("window_start"),
-        F.col("w.end").alias("window_end"),
+        F.col("w.start").alias("slot"),
         *LABELS,
-        "count",
+        "n",
         F.floor(F.unix_seconds(F.col("w.start")) / 86400).cast("long").alias("day"),
     )
 
@@ -131,8 +129,8 @@ def request_rates(
             batch_id,
             table_path,
             f"{checkpoint}/_staging",
-            keys=["window_start", *LABELS],
-            prefer=-F.col("count"),
+            keys=["slot", *LABELS],
+            prefer=-F.col("n"),
             partition_by="day",
         )
 

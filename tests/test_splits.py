@@ -117,3 +117,12 @@ def test_target_stats_median_for_series_without_training_rows(spark):
     assert stats["C"]["n_train"] == 0
     assert stats["C"]["center"] == pytest.approx((stats["A"]["center"] + stats["B"]["center"]) / 2)
     assert stats["C"]["scale"] == pytest.approx((stats["A"]["scale"] + stats["B"]["scale"]) / 2)
+
+
+def test_stored_windows_keep_their_covariates(spark, sf0001, tmp_path):
+    from hourcast.plans import preparation
+
+    rows = preparation.window_dataset(spark, sf0001, out_dir=f"{tmp_path}/windows", covariates=["FH"])
+    assert rows.columns == ["unique_id", "cutoff", "split", "y_hist", "y_future", "FH_hist", "FH_future"]
+    sizes = rows.selectExpr("size(FH_hist)", "size(FH_future)").distinct().collect()
+    assert [tuple(r) for r in sizes] == [(168, 24)]

@@ -48,13 +48,13 @@ def test_stream_equals_batch_with_late_lines(spark):
         spark.readStream.schema(schema).option("recursiveFileLookup", "true").option("maxFilesPerTrigger", 1).parquet(f"{folder}/src")
     )
     jobs.request_counts(stream, f"{folder}/counts", f"{folder}/ck_counts")
-    jobs.request_rates(stream, f"{folder}/rates", f"{folder}/ck_rates")
+    jobs.request_slots(stream, f"{folder}/slots", f"{folder}/ck_slots")
     batch = spark.createDataFrame(rows + late + rows[:3], LOG_SCHEMA)
     want_counts = sorted(map(tuple, telemetry.request_counts(batch).collect()))
     got_counts = sorted(map(tuple, spark.read.parquet(f"{folder}/counts").select("method", "path", "status", "count").collect()))
     assert got_counts == want_counts
-    want_rates = sorted(map(tuple, telemetry.request_rate(batch).select("window_start", "method", "path", "status", "count").collect()))
-    got_rates = sorted(map(tuple, spark.read.parquet(f"{folder}/rates").select("window_start", "method", "path", "status", "count").collect()))
+    want_rates = sorted(map(tuple, telemetry.request_rate(batch).collect()))
+    got_rates = sorted(map(tuple, telemetry.rates_of_slots(spark.read.parquet(f"{folder}/slots")).collect()))
     assert got_rates == want_rates
 
 
