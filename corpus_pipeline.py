@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourcast.llm.decontamination import leaks
-from hourcast.llm.line_dedup import drop_repeated_lines
+from hourcast.llm.line_dedup import BLANKS, drop_repeated_lines
 from hourcast.llm.near_duplicates import near_duplicates
 from hourcast.llm.packing import pack_documents
 from hourcast.llm.stored import row_key, store
@@ -38,7 +38,7 @@ def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep lines found in ten documents or more only in the first; drop documents left without text by that."""
-    kept = drop_repeated_lines(_apart(docs), keep_first=True).where("n_dropped = 0 or trim(text) != ''")
+    kept = drop_repeated_lines(_apart(docs), keep_first=True).where((F.col("n_dropped") == 0) | (F.trim("text", F.lit(BLANKS)) != ""))
     return _together(kept, docs.columns, n_chars=F.char_length("text").cast("long"))
 
 

@@ -295,3 +295,12 @@ def test_pipeline_keeps_columns_and_clean_documents(spark, tmp_path, texts):
     # one in five shingles), and the copies of document 0, whose lines twelve others repeat.
     assert {0, 1, 2, 3, 60} <= kept and not kept & {5, 61, 62, 72, 84, *range(85, 97)}
     assert corpus_pipeline.run(spark, str(tmp_path)).count() >= len(kept)
+
+
+def test_pipeline_drops_copies_left_with_blank_lines_only(spark):
+    import corpus_pipeline
+
+    texts = ["first\n\n\nsecond\n \t\nthird"] * 10 + ["one line\r\nanother\r\n\r\n"] * 10 + ["\n\n"]
+    docs = spark.createDataFrame([(i, t, len(t)) for i, t in enumerate(texts)], "doc_id long, text string, n_chars long")
+    kept = {r["doc_id"]: r["text"] for r in corpus_pipeline.line_dedup(spark, docs, "").collect()}
+    assert kept == {i: texts[i] for i in (0, 10, 20)}
