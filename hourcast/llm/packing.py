@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from collections.abc import Callable, Iterator
 
@@ -28,12 +29,15 @@ GROUP_PIECES = 10_000
 
 # How byte-level BPE vocabularies of this kind split a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The faster encoder fails on runs of about a million blanks.
+LONG_BLANKS = 100_000
 
 
 def load_encoder(folder: str, name: str = "byte_bpe_50k") -> Callable[[str], list[int]]:
     """Encode texts as ``<name>.json`` does, several times faster by its ranks in ``<name>.tiktoken``.
 
-    Texts that hold one of the tokenizer's added tokens are left to the tokenizer itself.
+    Texts that hold one of the tokenizer's added tokens, or ``LONG_BLANKS`` blanks in a row,
+    are left to the tokenizer itself.
     """
     import tiktoken
     from tokenizers import Tokenizer
@@ -44,8 +48,11 @@ def load_encoder(folder: str, name: str = "byte_bpe_50k") -> Callable[[str], lis
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     fast = tiktoken.Encoding(name, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
+    # Tried only where a run starts, so that many runs just short of it take no longer.
+    long_blanks = re.compile(rf"(?<!\s)\s{{{LONG_BLANKS}}}")
+
     def encode(text: str) -> list[int]:
-        if any(token in text for token in added):
+        if any(token in text for token in added) or len(text) >= LONG_BLANKS and long_blanks.search(text):
             return tokenizer.encode(text, add_special_tokens=False).ids
         return fast.encode_ordinary(text)
 

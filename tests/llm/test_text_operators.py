@@ -121,6 +121,16 @@ def test_fast_encoding_equals_the_tokenizer(texts):
         assert encode(text or "") == tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("blank", [" ", "\n", "\u3000"])
+def test_very_long_runs_of_blanks_are_encoded(blank):
+    from tokenizers import Tokenizer
+
+    folder = os.environ["TOKENIZER_DIR"]
+    text = f"before{blank * 1_200_000}after"
+    want = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json").encode(text, add_special_tokens=False).ids
+    assert packing.load_encoder(folder)(text) == want
+
+
 def test_shards(docs, texts, nothing):
     rows = sharding.assign_shards(docs, 20).collect()
     slots = {}
