@@ -1,7 +1,9 @@
 """Licence notices inside documents, retrieved by MinHash and verified exactly.
 
-A document's five-word shingles are read in overlapping windows about as long as the
-notices sought.  A window and a notice that agree in any of a window's minima make a
+Notices are short wordings, standard headers and full texts.  Most documents are ruled out
+at once, as they hold too few shingles of any notice.  The five-word shingles of the others
+(shorter ones for notices of fewer words) are read in overlapping windows about as long as
+the notices sought.  A window and a notice that agree in any of a window's minima make a
 candidate; there are enough minima that a window holding four fifths of a notice is missed
 once in a million.  A candidate counts when the window really holds that share of the
 notice's shingles.
@@ -16,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from hourcast.llm.license_wordings import usual_wordings
 from hourcast.llm.wordhash import LETTERS_AND_DIGITS, mix, shingle_hashes, word_hashes, word_spans
 from hourcast.sources.tables import read_table
 
@@ -43,8 +46,10 @@ NOTICES = {
 class Notices:
     """Templates of one size class: up to ``size`` shingles, more than half as many."""
 
-    def __init__(self, size: int, templates: dict[str, np.ndarray]) -> None:
-        self.names, self.sets = list(templates), list(templates.values())
+    def __init__(self, size: int, templates: list[tuple[str, np.ndarray]]) -> None:
+        self.names, self.sets = zip(*templates)
+        self.known = np.unique(np.concatenate(self.sets))
+        self.least = min(math.ceil(CONTAINED * len(s)) for s in self.sets)
         self.stride = max(1, size // 4)
         self.width = size + self.stride - 1  # any run of ``size`` shingles lies in one window
         # Likeness of the least similar window that still holds enough of a template.
@@ -77,60 +82,102 @@ class Notices:
                 found.update((int(starts[w]), int(t)) for t in np.flatnonzero(minima == of_window[w]))
         return found
 
-    def matches(self, shingles: np.ndarray) -> Iterator[tuple[str, int, int, float]]:
-        """Template, first and last shingle and contained share, once per window that holds it."""
+    def matches(self, shingles: np.ndarray) -> Iterator[tuple[str, int, int, int, float]]:
+        """Licence, first and last shingle, shingles held and their share, once per window that holds a template."""
         for start, t in sorted(self.candidates(shingles)):
-            hit = np.flatnonzero(np.isin(shingles[start : start + self.width], self.sets[t]))
-            share = len(np.unique(shingles[start + hit])) / len(self.sets[t])
-            if share >= CONTAINED:
-                yield self.names[t], start + int(hit[0]), start + int(hit[-1]), share
+            window = shingles[start : start + self.width]
+            hit = np.isin(window, self.sets[t])
+            held = len(np.unique(window[hit]))
+            if held >= CONTAINED * len(self.sets[t]):
+                first, last = densest(hit)
+                yield self.names[t], start + first, start + last, held, held / len(self.sets[t])
 
 
-def size_classes(notices: dict[str, str]) -> list[Notices]:
-    classes: dict[int, dict[str, np.ndarray]] = {}
-    for name, text in notices.items():
-        shingles = np.unique(shingle_hashes(word_hashes(text.encode(), LETTERS_AND_DIGITS), SHINGLE))
-        if len(shingles):
-            classes.setdefault(1 << (len(shingles) - 1).bit_length(), {})[name] = shingles
-    return [Notices(size, templates) for size, templates in sorted(classes.items())]
+def densest(hit: np.ndarray) -> tuple[int, int]:
+    """First and last place of the passage with most hits, where four others weigh as much as a hit.
 
-
-def scan_licenses(documents: DataFrame, notices: dict[str, str]) -> DataFrame:
+    Stray phrases that a long text shares with what stands around it are left out.
+    """
+    score = np.cumsum(np.where(hit, 4, -1))
+    before = np.concatenate([[0], score[:-1]])
+    last = int(np.argmax(score - np.minimum.accumulate(before)))
+    return int(np.argmin(before[: last + 1])), last
+
+
+class Shingled:
+    """All templates with shingles of ``words`` words."""
+
+    def __init__(self, words: int, templates: list[tuple[str, np.ndarray]]) -> None:
+        sizes: dict[int, list[tuple[str, np.ndarray]]] = {}
+        for name, shingles in templates:
+            sizes.setdefault(1 << (len(shingles) - 1).bit_length(), []).append((name, shingles))
+        self.words, self.classes = words, [Notices(size, some) for size, some in sorted(sizes.items())]
+        self.known = np.unique(np.concatenate([c.known for c in self.classes]))
+        self.possible = np.zeros(1 << 20, bool)
+        self.possible[self.known & np.uint64(len(self.possible) - 1)] = True
+
+    def matches(self, shingles: np.ndarray) -> Iterator[tuple[str, int, int, int, float]]:
+        """Matches of the size classes of which the text holds enough shingles for a template."""
+        held = shingles[self.possible[shingles & np.uint64(len(self.possible) - 1)]]
+        held = held[self.known[np.minimum(np.searchsorted(self.known, held), len(self.known) - 1)] == held]
+        if len(held):
+            held = np.unique(held)
+            for notices in self.classes:
+                if len(held) >= notices.least and np.isin(held, notices.known).sum() >= notices.least:
+                    yield from notices.matches(shingles)
+
+
+def by_shingle(notices: dict[str, str | list[str]]) -> list[Shingled]:
+    templates: dict[int, list[tuple[str, np.ndarray]]] = {}
+    for name, wordings in notices.items():
+        for text in [wordings] if isinstance(wordings, str) else wordings:
+            words = word_hashes(text.encode(), LETTERS_AND_DIGITS)
+            if len(words):
+                size = min(SHINGLE, len(words))
+                templates.setdefault(size, []).append((name, np.unique(shingle_hashes(words, size))))
+    return [Shingled(size, some) for size, some in sorted(templates.items())]
+
+
+def scan_licenses(documents: DataFrame, notices: dict[str, str | list[str]]) -> DataFrame:
     """Every licence notice in every text: ``doc_id``, ``license``, ``start``, ``end``, ``containment``.
 
-    ``start`` and ``end`` are code points of the passage.  Overlapping hits of the same notice
-    are one row with their best containment; where notices overlap, such as two versions of one
-    licence, only the best contained stay.  Documents without a notice, null and empty ones
+    ``notices`` has one or more wordings of each licence.  ``start`` and ``end`` are code points
+    of the passage.  Overlapping hits of the same licence are one row with their best
+    containment; where licences overlap, such as two versions of one, only those stay of which
+    the passage holds most.  Documents without a notice, null and empty ones
     included, give no row; rows that repeat give their hits again.
     """
     kind = documents.schema["doc_id"].dataType.simpleString()
     names = ["doc_id", "license", "start", "end", "containment"]
 
-    def hits(text: str, classes: list[Notices]) -> list[tuple[str, int, int, float]]:
+    def hits(text: str, templates: list[Shingled]) -> list[tuple[str, int, int, float]]:
         data = text.encode()
-        shingles = shingle_hashes(word_hashes(data, LETTERS_AND_DIGITS), SHINGLE)
-        found: dict[str, list[list]] = {}
-        for notice in classes if len(shingles) else ():
-            for name, first, last, share in notice.matches(shingles):
-                spans = found.setdefault(name, [])
-                if spans and first <= spans[-1][1]:
-                    spans[-1][1:] = max(last, spans[-1][1]), max(share, spans[-1][2])
-                else:
-                    spans.append([first, last, share])
+        words = word_hashes(data, LETTERS_AND_DIGITS)
+        found: dict[str, list[tuple]] = {}
+        for some in templates:
+            if len(words) >= some.words:
+                for name, first, last, held, share in some.matches(shingle_hashes(words, some.words)):
+                    found.setdefault(name, []).append((first, last + some.words, held + some.words - 1, share))
         if not found:
             return []
-        every = [(name, *span) for name, spans in found.items() for span in spans]
-        best = [x for x in every if not any(y[3] > x[3] and y[1] <= x[2] and x[1] <= y[2] for y in every)]
+        every: list[list] = []
+        for name, spans in found.items():
+            for first, end, held, share in sorted(spans):
+                if every and every[-1][0] == name and first < every[-1][2]:
+                    every[-1][2:] = map(max, every[-1][2:], (end, held, share))
+                else:
+                    every.append([name, first, end, held, share])
+        best = [x for x in every if not any(y[3:] > x[3:] and y[1] < x[2] and x[1] < y[2] for y in every)]
         starts, ends, _ = word_spans(data, LETTERS_AND_DIGITS)
         place = lambda byte: len(data[:byte].decode())
-        return [(name, place(starts[a]), place(ends[min(b + SHINGLE, len(ends)) - 1]), share) for name, a, b, share in best]
+        return [(name, place(starts[first]), place(ends[end - 1]), share) for name, first, end, _, share in best]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        classes = size_classes(notices)
+        templates = by_shingle(notices)
         for batch in batches:
             source, rows = [], []
             for i, text in enumerate(batch.column("text")):
-                new = hits(text.as_py() or "", classes)
+                new = hits(text.as_py() or "", templates)
                 source += [i] * len(new)
                 rows += new
             if rows:
@@ -140,6 +187,8 @@ def scan_licenses(documents: DataFrame, notices: dict[str, str]) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, license string, start long, end long, containment double")
 
 
-def document_licenses(spark: SparkSession, sf_dir: str, notices: dict[str, str] = NOTICES) -> DataFrame:
-    """Licence notices of all documents."""
+def document_licenses(spark: SparkSession, sf_dir: str, notices: dict[str, str | list[str]] | None = None) -> DataFrame:
+    """Licence notices of all documents, by default in all usual wordings."""
+    if notices is None:
+        notices = {name: [*wordings, *([NOTICES[name]] if name in NOTICES else [])] for name, wordings in usual_wordings().items()}
     return scan_licenses(read_table(spark, sf_dir, "documents"), notices)

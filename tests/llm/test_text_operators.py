@@ -11,7 +11,7 @@ import re
 import numpy as np
 import pytest
 
-from hourcast.llm import chat_format, decontamination, fingerprints, license_scan, line_dedup, near_duplicates, packing, sharding, toxicity, url_filter
+from hourcast.llm import chat_format, decontamination, fingerprints, license_scan, license_wordings, line_dedup, near_duplicates, packing, sharding, toxicity, url_filter
 
 SCHEMA = "doc_id long, text string, lang string"
 
@@ -289,6 +289,30 @@ def test_license_notices(spark, nothing):
     assert license_scan.scan_licenses(nothing, notices).count() == 0
 
 
+def test_usual_license_wordings(spark, tmp_path):
+    # Made up for the test: licence texts and notices between invented prose.
+    fill = sentence(random.Random(6), 200)
+    gpl = """{} is free software; you can redistribute it and/or modify it under the terms of the GNU {}General Public
+        License as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."""
+    cases = [(name, license_wordings.full_text(name)) for name in [*license_wordings.NAMES, *license_wordings.GNU]]
+    cases += [
+        ("MIT", "Licensed under the MIT License"),
+        ("MIT", "SPDX-License-Identifier: MIT"),
+        ("MIT", license_wordings.full_text("MIT").split("THE SOFTWARE IS")[0]),
+        ("BSD-3-Clause", license_wordings.full_text("BSD-3-Clause").split("THIS SOFTWARE IS")[0]),
+        ("GPL-2.0", gpl.format("This program", "", 2)),
+        ("GPL-3.0", gpl.format("Example", "", 3)),
+        ("LGPL-2.1", gpl.format("This library", "Lesser ", 2.1)),
+        ("AGPL-3.0", gpl.format("This program", "Affero ", 3)),
+        ("Apache-2.0", "distributed under the Apache 2.0 license"),
+        ("CC-BY-SA-4.0", "under a Creative Commons Attribution-ShareAlike 4.0 International License"),
+    ]
+    rows = [(i, f"{fill} {text} {fill} released under the MPL 2.0") for i, (_, text) in enumerate(cases)]
+    spark.createDataFrame([*rows, (-1, fill)], "doc_id int, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = sorted((r["doc_id"], r["start"], r["license"]) for r in license_scan.document_licenses(spark, str(tmp_path)).collect())
+    assert [(i, name) for i, _, name in got] == [(i, name) for i, (first, _) in enumerate(cases) for name in (first, "MPL-2.0")]
+
+
 def test_pipeline_keeps_columns_and_clean_documents(spark, tmp_path, texts):
     import corpus_pipeline
 
