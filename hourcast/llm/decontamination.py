@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourcast.llm.stored import row_key, store
+from hourcast.llm.stored import row_key, store, wanted_rows
 from hourcast.sources.tables import read_table
 
 WINDOW = 10  # words of an item that count as a leak when they occur in a row
@@ -73,7 +73,7 @@ def leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     met = marked.join(marks.withColumn("met", F.lit(True)), "mark", "left")
     summary = store(met.groupBy("key").agg(F.first("n_words").cast("long").alias("n_words"), F.coalesce(F.bool_or("met"), F.lit(False)).alias("met")), "winnowed")
 
-    suspects = documents.join(summary.where("met").select("key"), row_key() == F.col("key"), "left_semi")
+    suspects = wanted_rows(documents, row_key(), summary.where("met").select("key"))
     hits = None
     for length in lengths:
         among = suspects if length == WINDOW else documents

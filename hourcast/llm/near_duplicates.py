@@ -1,10 +1,10 @@
 """Near-duplicate documents by an inverted join on MinHash coordinates.
 
-Each document's set of word shingles is reduced to forty coordinates of two minima each.
+Each document's set of word shingles is reduced to forty coordinates of four minima each.
 Documents are posted under every coordinate; two documents whose sets are 80 % alike share
-at least a third of them but for a few pairs in a million.  So only documents with that many
+four of them at least but for a few pairs in a million.  So only documents with that many
 shared coordinates go on, and a pair must meet in the rarest of them.  Candidates are
-confirmed on the full sets.  A coordinate of two minima is rarely shared by documents that
+confirmed on the full sets.  A coordinate of four minima is rarely shared by documents that
 have only a common passage, whose pairs would otherwise flood the join.
 
 Texts with equal sets are one node, and pairs inside a component already found are never
@@ -25,12 +25,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourcast.llm.components import smallest_reachable
-from hourcast.llm.stored import store
+from hourcast.llm.stored import store, wanted_rows
 from hourcast.llm.wordhash import BLANK_SEPARATED, mix, shingle_hashes, word_hashes
 from hourcast.sources.tables import read_table
 
 COORDINATES = 40
-MINIMA = 2  # per coordinate
+MINIMA = 4  # per coordinate
 MISSED = 1e-5  # chance that a pair just alike enough shares too few coordinates
 SLICE = 8192  # shingles whose minima are taken at once
 
@@ -89,26 +89,23 @@ def full_sets(documents: DataFrame, words: int) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(run, f"node {kind}, shingles array<long>")
 
 
-def rarest_postings(nodes: DataFrame) -> DataFrame:
+def rarest_postings(nodes: DataFrame, matches: int) -> DataFrame:
     """Nodes that can have a partner, posted under the coordinates in which each pair must meet.
 
-    A partner shares ``least`` of the node's coordinates, so as many are held by two nodes at
-    least, and one of them is among any ``shared - least + 1`` of those: the rarest are taken.
-    With a partner of the same size or larger it shares ``least_smaller``, so that their rarest
-    common coordinate is a ``near`` one of the smaller node.  ``typical`` is higher the more
-    nodes share the node's coordinates.
+    A partner shares ``matches`` of the node's coordinates, so as many are held by two nodes at
+    least, and one of them is among any ``shared - matches + 1`` of those: the rarest are taken.
+    ``typical`` is higher the more nodes share the node's coordinates.
     """
-    posted = nodes.select("node", F.struct("least", "least_smaller").alias("need"), F.explode_outer("coordinates").alias("coordinate"))
+    posted = nodes.select("node", "n_shingles", F.explode_outer("coordinates").alias("coordinate"))
     common = posted.groupBy("coordinate").agg(F.count("*").alias("n")).where("n > 1")
     met = posted.join(common, "coordinate").groupBy("node")
-    shared = met.agg(F.max("need").alias("need"), F.sort_array(F.collect_list(F.struct("n", "coordinate"))).alias("shared"))
-    posted = shared.where(F.size("shared") >= F.col("need.least")).select(
+    shared = met.agg(F.max("n_shingles").alias("n_shingles"), F.sort_array(F.collect_list(F.struct("n", "coordinate"))).alias("shared"))
+    return shared.where(F.size("shared") >= matches).select(
         "node",
-        (F.size("shared") - F.col("need.least_smaller")).alias("last_near"),
+        "n_shingles",
         F.aggregate("shared", F.lit(0).cast("long"), lambda total, s: total + s["n"]).alias("typical"),
-        F.posexplode_outer(F.slice("shared", 1, F.size("shared") - F.col("need.least") + 1)["coordinate"]).alias("place", "coordinate"),
+        F.explode_outer(F.slice("shared", 1, F.size("shared") - matches + 1)["coordinate"]).alias("coordinate"),
     )
-    return posted.select("node", "typical", "coordinate", (F.col("place") <= F.col("last_near")).alias("near"))
 
 
 def most_typical_partner(postings: DataFrame) -> DataFrame:
@@ -119,15 +116,17 @@ def most_typical_partner(postings: DataFrame) -> DataFrame:
     return often.groupBy("node").agg(F.max_by("centre", F.struct("n", "of", -F.col("centre"))).alias("b")).select(F.col("node").alias("a"), "b")
 
 
-def pairs_across(postings: DataFrame, components: DataFrame) -> DataFrame:
-    """Pairs of nodes that meet under a coordinate and belong to different components."""
-    placed = postings.join(components, "node", "left").select("node", "coordinate", "near", F.coalesce("component", "node").alias("component"))
+def pairs_across(postings: DataFrame, components: DataFrame, percent: int) -> DataFrame:
+    """Pairs of nodes that meet under a coordinate, belong to different components and aren't too unequal in size."""
+    placed = postings.join(components, "node", "left").select("node", "n_shingles", "coordinate", F.coalesce("component", "node").alias("component"))
     several = placed.groupBy("coordinate").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     placed = store(placed.join(several.select("coordinate"), "coordinate"), "postings")
-    a = placed.where("near").select("coordinate", F.col("component").alias("one"), F.col("node").alias("a"))
-    b = placed.select("coordinate", F.col("component").alias("other"), F.col("node").alias("b"))
-    meeting = a.select("coordinate", "one").distinct().join(b.select("coordinate", "other").distinct(), "coordinate").where("one != other")
-    pairs = meeting.join(a, ["coordinate", "one"]).join(b, ["coordinate", "other"])
+    a = placed.select("coordinate", F.col("component").alias("one"), F.col("node").alias("a"), F.col("n_shingles").alias("size_a"))
+    b = placed.select("coordinate", F.col("component").alias("other"), F.col("node").alias("b"), F.col("n_shingles").alias("size_b"))
+    meeting = a.select("coordinate", "one").distinct().join(b.select("coordinate", "other").distinct(), "coordinate").where("one < other")
+    alike = F.expr(f"100 * least(size_a, size_b) >= {percent} * greatest(size_a, size_b)")
+    ends = meeting.join(a, ["coordinate", "one"]).withColumnsRenamed({"coordinate": "at", "other": "beyond"})
+    pairs = ends.join(b, (F.col("at") == F.col("coordinate")) & (F.col("beyond") == F.col("other")) & alike)
     return pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
 
 
@@ -224,15 +223,15 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     found = store(sketches(documents, words), "sketches")
     usable = found.where("n_shingles > 0 and doc_id is not null")
     # Texts with equal sets are one node, named after the smallest of their ids.
-    nodes = store(usable.groupBy("digest_a", "digest_b").agg(F.min("doc_id").alias("node"), F.first("coordinates").alias("coordinates")), "nodes")
-    postings = store(rarest_postings(nodes.withColumns({"least": F.lit(matches), "least_smaller": F.lit(matches)})), "postings")
+    nodes = store(usable.groupBy("digest_a", "digest_b").agg(F.min("doc_id").alias("node"), F.first("n_shingles").alias("n_shingles"), F.first("coordinates").alias("coordinates")), "nodes")
+    postings = store(rarest_postings(nodes, matches), "postings")
 
     # Likely links show which nodes have a partner at all; only their full sets are gathered.
     likely = store(agreeing(most_typical_partner(postings), nodes, matches), "pairs")
-    apart = agreeing(pairs_across(postings, smallest_reachable(likely)), nodes, matches)
+    apart = agreeing(pairs_across(postings, smallest_reachable(likely), percent), nodes, matches)
     likely = store(likely.union(apart), "pairs")
     wanted = likely.select(F.col("a").alias("doc_id")).union(likely.select("b")).distinct()
-    sets = store(full_sets(documents.select("doc_id", "text").join(wanted, "doc_id", "left_semi"), words), "shingle_sets")
+    sets = store(full_sets(wanted_rows(documents.select("doc_id", "text"), F.col("doc_id"), wanted), words), "shingle_sets")
 
     links = store(confirmed(likely, sets, percent), "links")
     edited = store(edits(broken_families(likely, links), sets, percent), "edits")

@@ -10,8 +10,10 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from hourcast.llm import chat_format, decontamination, fingerprints, license_scan, license_wordings, line_dedup, near_duplicates, packing, sharding, toxicity, url_filter
+from hourcast.llm.stored import wanted_rows
 
 SCHEMA = "doc_id long, text string, lang string"
 
@@ -338,3 +340,11 @@ def test_pipeline_drops_copies_left_with_blank_lines_only(spark):
     docs = spark.createDataFrame([(i, t, len(t)) for i, t in enumerate(texts)], "doc_id long, text string, n_chars long")
     kept = {r["doc_id"]: r["text"] for r in corpus_pipeline.line_dedup(spark, docs, "").collect()}
     assert kept == {i: texts[i] for i in (0, 10, 20)}
+
+
+def test_wanted_rows_are_those_of_a_plain_join(spark):
+    rows = spark.range(5000).select("id", (F.col("id") % 7).alias("other")).union(spark.createDataFrame([(None, 1)], "id long, other long"))
+    wanted = spark.range(0, 9000, 13).withColumnRenamed("id", "other")
+    got = wanted_rows(rows, F.col("id"), wanted)
+    assert got.columns == ["id", "other"] and sorted(r["id"] for r in got.collect()) == list(range(0, 5000, 13))
+    assert wanted_rows(rows, F.col("id"), wanted.limit(0)).count() == 0
