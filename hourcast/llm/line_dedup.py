@@ -70,7 +70,7 @@ def drop_repeated_lines(documents: DataFrame, min_documents: int = MIN_DOCUMENTS
     """
     bitmaps = drop_bitmaps(documents, min_documents, keep_first)
     columns = [F.col(f"d.`{c}`") for c in documents.columns if c not in ("text", "n_lines", "n_dropped")]
-    joined = documents.alias("d").withColumn("_key", row_key()).join(bitmaps.alias("b"), F.col("_key") == F.col("b.key"), "left")
+    joined = documents.alias("d").join(bitmaps.alias("b"), row_key("d.doc_id", "d.text") == F.col("b.key"), "left")
     all_lines = lines(F.col("d.text"))
     kept = F.filter(all_lines, lambda line, i: ~is_dropped(F.col("b.dropped"), i))
     n_dropped = F.coalesce(F.aggregate(F.map_values("b.dropped"), F.lit(0), lambda n, w: n + F.bit_count(w)), F.lit(0)).cast("long")
