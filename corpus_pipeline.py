@@ -50,8 +50,8 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold ten words in a row of a benchmark item."""
-    leaking = leaks(docs, read_table(spark, sf_dir, "benchmark")).where("n_hit > 0").select(F.col("key").alias("_key"))
-    return docs.join(leaking, row_key() == F.col("_key"), "left_anti")
+    leaking = leaks(docs, read_table(spark, sf_dir, "benchmark")).where("n_hit > 0").select("key").alias("leaking")
+    return docs.alias("d").join(leaking, row_key("d.doc_id", "d.text") == F.col("leaking.key"), "left_anti")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
