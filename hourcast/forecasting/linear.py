@@ -1,80 +1,40 @@
-"""Direct multi-step linear forecasters fitted on Spark by reweighted least squares.
+"""Direct multi-step linear forecasters, fitted by reweighted least squares.
 
-Each model is a feature map (feature groups of the frame, plus the target
-hour's calendar terms for models with known-future inputs) and one linear head
-per forecast step.  Fitting minimises the mean absolute error with iteratively
-reweighted least squares:
+Each model is a feature map and one linear head per forecast step.  Fitting minimises the
+mean absolute error: the first weights are those of least squares, and every epoch weighs
+each training window by one over its last error.  One pass over the windows does this for all
+models at once.  It adds up each head's equations and scores the last weights on the
+validation windows, whose errors also give the prediction intervals.  ``Course`` then
+decides for each model whether to go on.
 
-* epoch 0 is ordinary least squares; every later epoch reweights each training
-  residual by 1 / max(|r|, delta) from the previous epoch's weights;
-* one epoch is one pass over the windows: ``mapInPandas`` accumulates the
-  partial matrices X'WX and X'Wy per partition and step, Spark sums them, and
-  the driver solves H small ridge systems (only feature-sized matrices reach
-  the driver);
-* the same pass scores the previous weights on the validation windows, so
-  validation MAE is known for every epoch; training stops after ``patience``
-  epochs without improvement and the best epoch is kept.
-
-Predictions run as an Arrow-batched ``mapInPandas`` with the fitted weights in
-the task closure and are turned back into original units with the series'
-centre and scale.  The per-task functions are built here so that they are
-shipped by value and need only NumPy and pandas on the executors.
+Nothing here needs Spark: ``hourcast.forecasting.pooled`` runs the passes over blocks of all
+series, and ``station`` fits one series by itself.
 """
 
 from __future__ import annotations
 
-import json
 import math
 import uuid
-from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-
-@dataclass(frozen=True)
-class ModelSpec:
-    """A forecaster: shared feature groups and whether per-step calendar inputs are known."""
-
-    name: str
-    groups: tuple[str, ...]
-    calendar_future: bool
-    uses_covariates: bool
-    description: str
 
+from hourcast.forecasting.blocks import Scaling
+from hourcast.forecasting.features import Design, ModelSpec, Series
 
 MODELS: dict[str, ModelSpec] = {
-    "covariate": ModelSpec(
-        "covariate", ("recent", "exog", "statics"), True, True,
-        "recent history, known-future calendar inputs per step and series statics",
-    ),
-    "basis": ModelSpec(
-        "basis", ("basis", "recent"), False, False,
-        "target only: trend and seasonal projections of the history",
-    ),
-    "patch": ModelSpec(
-        "patch", ("patches", "exog"), True, True,
-        "24-hour patch means of the history plus recent exogenous weather and calendar inputs",
-    ),
-    "memory": ModelSpec(
-        "memory", ("memory",), False, False,
-        "target only: exponentially decaying memories of the history",
-    ),
+    m.name: m
+    for m in (
+        ModelSpec("covariate", ("recent", "exog", "statics"), True, "recent history and weather, series statics and the target hour's calendar"),
+        ModelSpec("basis", ("basis", "recent"), False, "target only: trend and seasonal projections of the history"),
+        ModelSpec("patch", ("patches", "exog"), True, "24-hour patch means of the history, recent weather and the target hour's calendar"),
+        ModelSpec("memory", ("memory",), False, "target only: exponentially decaying memories of the history"),
+    )
 }
-
-
-@dataclass
-class FitResult:
-    """Fitted weights per step (H x p), the kept epoch and the per-epoch log."""
-
-    model: str
-    weights: np.ndarray
-    best_epoch: int
-    epochs: list[dict] = field(default_factory=list)
-    run_id: str = field(default_factory=lambda: uuid.uuid4().hex)
+RIDGE = 1e-4
+LEAST_ERROR = 1e-3  # smaller errors weigh no more than this one
+# Edges of the bins in which scaled errors are counted, finest around zero.
+ERROR_EDGES = np.sinh(np.linspace(-6, 6, 241)) / 20
 
 
 def get_spec(name: str) -> ModelSpec:
@@ -83,225 +43,117 @@ def get_spec(name: str) -> ModelSpec:
     return MODELS[name]
 
 
-def model_input(frame: DataFrame, spec: ModelSpec, with_actuals: bool = False) -> DataFrame:
-    """The columns a model reads: its feature groups, origin time, targets and scaling."""
-    extra = ["unique_id", "cutoff", "center", "y_raw"] if with_actuals else []
-    return frame.select(*extra, "cutoff_ds", "split", "scale", "y_future", *spec.groups)
-
-
-def _design_builder(groups: tuple[str, ...], calendar_future: bool, horizon: int):
-    """A NumPy function turning one Arrow batch into per-step design matrices."""
-
-    def design(batch: pd.DataFrame) -> list[np.ndarray]:
-        n = len(batch)
-        parts = [np.vstack(batch[g].to_numpy()).astype(float) for g in groups]
-        base = np.nan_to_num(np.hstack(parts))
-        ones = np.ones((n, 1))
-        out = []
-        origin = pd.to_datetime(batch["cutoff_ds"])
-        for h in range(1, horizon + 1):
-            cols = [base]
-            if calendar_future:
-                t = origin + pd.Timedelta(hours=h)
-                hour = t.dt.hour.to_numpy(float)
-                dow = t.dt.dayofweek.to_numpy(float)
-                month = t.dt.month.to_numpy(float)
-                cols.append(
-                    np.column_stack(
-                        [
-                            np.sin(2 * np.pi * hour / 24), np.cos(2 * np.pi * hour / 24),
-                            np.sin(2 * np.pi * dow / 7), np.cos(2 * np.pi * dow / 7),
-                            np.sin(2 * np.pi * month / 12), np.cos(2 * np.pi * month / 12),
-                        ]
-                    )
-                )
-            cols.append(ones)
-            out.append(np.hstack(cols))
-        return out
-
-    return design
-
-
-_PASS_SCHEMA = "h int, i int, v double"
-# Codes of the scalar accumulators emitted beside the matrices.
-_TRAIN_ABS, _TRAIN_N, _VAL_ABS, _VAL_SQ, _VAL_N = -1, -2, -3, -4, -5
-
-
-def _epoch_pass(inputs: DataFrame, spec: ModelSpec, horizon: int, weights: np.ndarray | None, delta: float) -> dict:
-    """One pass: IRLS sums for the next weights and errors of ``weights`` (None = OLS start)."""
-    design = _design_builder(spec.groups, spec.calendar_future, horizon)
-    w_prev = None if weights is None else np.asarray(weights, dtype=float)
-
-    def accumulate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        xtx = xty = None
-        scal = np.zeros(5)
-        for batch in batches:
-            if batch.empty:
-                continue
-            xs = design(batch)
-            y = np.vstack(batch["y_future"].to_numpy()).astype(float)
-            scale = batch["scale"].to_numpy(float)
-            split = batch["split"].to_numpy()
-            train = split == "train"
-            val = split == "validation"
-            if xtx is None:
-                p = xs[0].shape[1]
-                xtx = np.zeros((horizon, p, p))
-                xty = np.zeros((horizon, p))
-            for k in range(horizon):
-                x = xs[k]
-                pred = x @ w_prev[k] if w_prev is not None else None
-                if train.any():
-                    xt, yt = x[train], y[train, k]
-                    if pred is None:
-                        wt = np.ones(len(yt))
-                    else:
-                        r = yt - pred[train]
-                        wt = 1.0 / np.maximum(np.abs(r), delta)
-                        scal[0] += float(np.sum(np.abs(r) * scale[train]))
-                        scal[1] += len(r)
-                    xtx[k] += (xt * wt[:, None]).T @ xt
-                    xty[k] += (xt * wt[:, None]).T @ yt
-                if pred is not None and val.any():
-                    err = (y[val, k] - pred[val]) * scale[val]
-                    scal[2] += float(np.sum(np.abs(err)))
-                    scal[3] += float(np.sum(err * err))
-                    scal[4] += len(err)
-        rows = []
-        if xtx is not None:
-            p = xtx.shape[1]
-            for k in range(horizon):
-                rows.append(pd.DataFrame({"h": k, "i": np.arange(p * p), "v": xtx[k].ravel()}))
-                rows.append(pd.DataFrame({"h": k, "i": p * p + np.arange(p), "v": xty[k]}))
-        rows.append(pd.DataFrame({"h": -1, "i": [_TRAIN_ABS, _TRAIN_N, _VAL_ABS, _VAL_SQ, _VAL_N], "v": scal}))
-        yield pd.concat(rows, ignore_index=True)
-
-    summed = inputs.mapInPandas(accumulate, _PASS_SCHEMA).groupBy("h", "i").agg(F.sum("v").alias("v")).collect()
-    return {(r["h"], r["i"]): r["v"] for r in summed}
-
-
-def _solve(sums: dict, horizon: int, ridge: float) -> np.ndarray:
-    mats = [(i, v) for (h, i), v in sums.items() if h == 0 and i >= 0]
-    if not mats:
-        raise ValueError("no training windows to fit on")
-    total = max(i for i, _ in mats) + 1
-    p = int((-1 + math.isqrt(1 + 4 * total)) // 2)
-    weights = np.zeros((horizon, p))
-    for k in range(horizon):
-        xtx = np.array([sums.get((k, i), 0.0) for i in range(p * p)]).reshape(p, p)
-        xty = np.array([sums.get((k, p * p + j), 0.0) for j in range(p)])
-        lam = ridge * (np.trace(xtx) / p + 1e-12)
-        weights[k] = np.linalg.solve(xtx + lam * np.eye(p), xty)
-    return weights
-
-
-def fit_forecaster(
-    frame: DataFrame,
-    model: str,
-    horizon: int = 24,
-    epochs: int = 5,
-    patience: int = 3,
-    ridge: float = 1e-4,
-    delta: float = 1e-3,
-) -> FitResult:
-    """Fit one model over all training windows of the (checkpointed) frame; keep the best epoch."""
-    spec = get_spec(model)
-    inputs = model_input(frame.where(F.col("split").isin("train", "validation")), spec)
-    sums = _epoch_pass(inputs, spec, horizon, None, delta)
-    weights = _solve(sums, horizon, ridge)
-    history: list[dict] = []
-    best = (math.inf, 0, weights)
-    since = 0
-    for epoch in range(epochs):
-        sums = _epoch_pass(inputs, spec, horizon, weights, delta)
-
-        def s(code: int, sums: dict = sums) -> float:
-            return sums.get((-1, code), 0.0)
-
-        val_n = s(_VAL_N)
-        val_mae = s(_VAL_ABS) / val_n if val_n else None
-        train_mae = s(_TRAIN_ABS) / s(_TRAIN_N) if s(_TRAIN_N) else None
-        history.append(
-            {
-                "epoch": epoch,
-                "train_loss_epoch": train_mae,
-                "val_MAE": val_mae,
-                "val_RMSE": math.sqrt(s(_VAL_SQ) / val_n) if val_n else None,
-                "val_loss": val_mae,
-            }
-        )
-        score = val_mae if val_mae is not None else (train_mae if train_mae is not None else math.inf)
-        if score < best[0]:
-            best, since = (score, epoch, weights), 0
-        else:
-            since += 1
-        if since >= patience or epoch == epochs - 1:
-            break
-        weights = _solve(sums, horizon, ridge)
-    return FitResult(model=model, weights=best[2], best_epoch=best[1], epochs=history)
-
-
-_PRED_SCHEMA = "unique_id string, cutoff bigint, step int, ds timestamp_ntz, y double, yhat double"
-
-
-def predict(frame: DataFrame, model: str, weights: np.ndarray, horizon: int = 24) -> DataFrame:
-    """Apply fitted weights to every row of the frame: one row per (series, cutoff, step)."""
-    spec = get_spec(model)
-    design = _design_builder(spec.groups, spec.calendar_future, horizon)
-    w = np.asarray(weights, dtype=float)
-
-    def apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            if batch.empty:
-                continue
-            xs = design(batch)
-            center = batch["center"].to_numpy(float)
-            scale = batch["scale"].to_numpy(float)
-            y_raw = np.vstack(batch["y_raw"].to_numpy()).astype(float)
-            origin = pd.to_datetime(batch["cutoff_ds"])
-            for k in range(horizon):
-                yhat = (xs[k] @ w[k]) * scale + center
-                yield pd.DataFrame(
-                    {
-                        "unique_id": batch["unique_id"].to_numpy(),
-                        "cutoff": batch["cutoff"].to_numpy(),
-                        "step": k + 1,
-                        "ds": origin + pd.Timedelta(hours=k + 1),
-                        "y": y_raw[:, k],
-                        "yhat": yhat,
-                    }
-                )
-
-    return model_input(frame, spec, with_actuals=True).mapInPandas(apply, _PRED_SCHEMA).select(F.lit(model).alias("model"), "*")
-
-
-def score(forecasts: DataFrame, by: Sequence[str] = ("model",)) -> DataFrame:
-    e = F.col("y") - F.col("yhat")
-    return forecasts.where(F.col("y").isNotNull() & F.col("yhat").isNotNull()).groupBy(*by).agg(
-        F.count(F.lit(1)).alias("n"), F.avg(F.abs(e)).alias("mae"), F.sqrt(F.avg(e * e)).alias("rmse")
-    )
-
+@dataclass
+class Sums:
+    """Equations of one head and the errors of the weights before; parts of the data add up."""
+
+    products: np.ndarray
+    moments: np.ndarray
+    errors: np.ndarray  # validation errors by bin
+    totals: np.ndarray  # training: absolute errors, windows; validation: absolute, squared errors, windows
+
+    @staticmethod
+    def flat_size(inputs: int) -> int:
+        return inputs * inputs + inputs + len(ERROR_EDGES) + 1 + 5
+
+    def flat(self) -> np.ndarray:
+        return np.concatenate([self.products.ravel(), self.moments, self.errors, self.totals])
+
+    @staticmethod
+    def of(flat: np.ndarray) -> Sums:
+        rest = len(flat) - len(ERROR_EDGES) - 6
+        n = (math.isqrt(1 + 4 * rest) - 1) // 2
+        products, moments, errors, totals = np.split(flat, np.cumsum([n * n, n, len(ERROR_EDGES) + 1]))
+        return Sums(products.reshape(n, n), moments, errors, totals)
+
+    def solve(self) -> np.ndarray:
+        n = len(self.moments)
+        return np.linalg.solve(self.products + RIDGE * (np.trace(self.products) / n + 1e-12) * np.eye(n), self.moments)
+
+
+def pass_over(series: Series, periods: tuple[tuple[int, int], tuple[int, int]], spec: ModelSpec, scaling: Scaling, weights: np.ndarray | None, longest: int) -> np.ndarray:
+    """Sums of every head over a series' training and validation windows, one row per step.
+
+    ``periods`` are the first and last hour at which windows of each kind may end.  All of them
+    have a history of ``longest`` hours, whatever the model reads.
+    """
+    found, splits = [], []
+    for first, last in periods:
+        at = series.windows(first, last, longest)
+        splits.append((Design(series, at, spec, scaling), (series.targets(at, spec.horizon) - series.center) / series.scale))
+    for k in range(spec.horizon):
+        (train, y), (validation, y_validation) = ((design.step(k + 1), targets[:, k]) for design, targets in splits)
+        weigh, errors, totals = np.ones(len(y)), np.zeros(len(ERROR_EDGES) + 1), np.zeros(5)
+        totals[1] = len(y)
+        if weights is not None:
+            miss = np.abs(y - train @ weights[k])
+            weigh = 1 / np.maximum(miss, LEAST_ERROR)
+            error = y_validation - validation @ weights[k]
+            errors = np.bincount(np.searchsorted(ERROR_EDGES, error), minlength=len(errors)).astype(float)
+            in_units = np.abs(error) * series.scale
+            totals = np.array([miss.sum() * series.scale, len(y), in_units.sum(), in_units @ in_units, len(error)])
+        weighed = train * np.sqrt(weigh)[:, None]
+        found.append(Sums(weighed.T @ weighed, weighed.T @ (y * np.sqrt(weigh)), errors, totals).flat())
+    return np.array(found)
 
-def save_models(spark: SparkSession, fits: Sequence[FitResult], path: str, horizon: int, encoder_hours: int) -> None:
-    """Append fitted models (weights and spec) to the model table at ``path``."""
-    rows = [
-        (
-            f.run_id,
-            f.model,
-            int(f.best_epoch),
-            json.dumps({"groups": list(get_spec(f.model).groups), "calendar_future": get_spec(f.model).calendar_future,
-                        "horizon": horizon, "encoder_hours": encoder_hours}),
-            [list(map(float, row)) for row in f.weights],
-        )
-        for f in fits
-    ]
-    schema = "run_id string, model string, epoch int, spec string, weights array<array<double>>"
-    spark.createDataFrame(rows, schema).write.mode("append").parquet(path)
 
+@dataclass
+class Forecaster:
+    """A fitted model with all that it needs to forecast: inputs, weights, scaling and the spread of its errors."""
+
+    spec: ModelSpec
+    scaling: Scaling
+    weights: np.ndarray  # steps x inputs
+    errors: np.ndarray  # steps x bins: scaled validation errors
+    epoch: int
+    epochs: list[dict] = field(default_factory=list)
+    run_id: str = field(default_factory=lambda: uuid.uuid4().hex)
 
-def load_model(spark: SparkSession, path: str, run_id: str) -> FitResult:
-    """Reload one stored model by run id."""
-    row = spark.read.parquet(path).where(F.col("run_id") == run_id).first()
-    if row is None:
-        raise ValueError(f"no stored model for run {run_id}")
-    return FitResult(model=row["model"], weights=np.array(row["weights"], dtype=float), best_epoch=row["epoch"], run_id=row["run_id"])
+    def interval(self, level: float) -> tuple[np.ndarray, np.ndarray]:
+        """How far, in scaled units, a share ``level`` of outcomes lies below and above each step's forecast.
+
+        Without validation windows nothing is known of the errors, and both are zero.
+        """
+        reached = np.cumsum(self.errors, axis=1)
+        total = reached[:, -1:]
+        lower = np.append(ERROR_EDGES[0], ERROR_EDGES)[(reached <= total * (1 - level) / 2).sum(axis=1).clip(max=len(ERROR_EDGES))]
+        upper = np.append(ERROR_EDGES, ERROR_EDGES[-1])[(reached < total * (1 + level) / 2).sum(axis=1)]
+        known = total[:, 0] > 0
+        return np.where(known, np.minimum(lower, 0), 0.0), np.where(known, np.maximum(upper, 0), 0.0)
+
+    def forecast(self, series: Series, at: np.ndarray) -> np.ndarray:
+        """Forecasts from the windows at places ``at``, one column per step, in the series' own units."""
+        design = Design(series, at, self.spec, self.scaling)
+        ahead = [design.step(k + 1) @ w for k, w in enumerate(self.weights)]
+        return np.column_stack(ahead) * series.scale + series.center
+
+
+class Course:
+    """The course of one model's fit: its epochs so far, its best weights and whether it goes on."""
+
+    def __init__(self, spec: ModelSpec, epochs: int, patience: int) -> None:
+        self.spec, self.limit, self.patience = spec, epochs, patience
+        self.weights: np.ndarray | None = None
+        self.log: list[dict] = []
+        self.best: tuple[float, int, np.ndarray, np.ndarray] | None = None
+        self.done = False
+
+    def take(self, heads: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> None:
+        """Go on with the results of a pass: each head's next weights, and the errors and totals of the present ones."""
+        following, errors, totals = (np.array(part) for part in zip(*heads))
+        train_error, trained, error, squared, n = totals.sum(axis=0).tolist()
+        if not trained:
+            raise ValueError("no training windows to fit on")
+        if self.weights is not None:
+            mae = error / n if n else None
+            entry = {"epoch": len(self.log), "train_loss_epoch": train_error / trained, "val_MAE": mae, "val_RMSE": math.sqrt(squared / n) if n else None, "val_loss": mae}
+            self.log.append(entry)
+            reached = entry["train_loss_epoch"] if mae is None else mae
+            if self.best is None or reached < self.best[0]:
+                self.best = (reached, entry["epoch"], self.weights, errors)
+            self.done = len(self.log) >= self.limit or entry["epoch"] - self.best[1] >= self.patience
+        self.weights = following
+
+    def result(self, scaling: Scaling) -> Forecaster:
+        _, epoch, weights, errors = self.best
+        return Forecaster(self.spec, scaling, weights, errors, epoch, self.log)

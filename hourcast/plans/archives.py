@@ -33,7 +33,8 @@ def archive_catalog(
 
 def archive_header_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per archive: header style, line ends and counts of each kind of line."""
-    return arc.header_audit(arc.classify_lines(arc.archive_lines(_archives(spark, data_dir))))
+    archives = _archives(spark, data_dir)
+    return arc.header_audit(archives, arc.classify_lines(arc.archive_lines(archives)))
 
 
 def ingest_archives(
@@ -79,8 +80,12 @@ def archive_panel(
     Arrival order is path, then line number: of two rows for the same station
     and hour the one from the earlier path wins.
     """
-    out = out_dir or new_run_dir(spark, "archive_panel")
-    obs = ingest_archives(spark, _selected(spark, data_dir, stations, periods), f"{out}/ingest")
+    return panel_of_archives(spark, _selected(spark, data_dir, stations, periods), prefix, out_dir or new_run_dir(spark, "archive_panel"))
+
+
+def panel_of_archives(spark: SparkSession, archives: DataFrame, prefix: str, out_dir: str) -> DataFrame:
+    """Ingest archives and write their panel per station, both below ``out_dir``."""
+    obs = ingest_archives(spark, archives, f"{out_dir}/ingest")
     panel = panel_ops.station_panel(obs, prefix=prefix, order=F.struct("path", "line_no"))
-    panel_ops.write_panel(panel, f"{out}/panel")
-    return panel_ops.read_panel(spark, f"{out}/panel")
+    panel_ops.write_panel(panel, f"{out_dir}/panel")
+    return panel_ops.read_panel(spark, f"{out_dir}/panel")

@@ -1,10 +1,10 @@
 """Jobs that prepare the station feed: profiles, dedupe, the panel and its derived tables.
 
 Each job takes a Spark session and the folder holding the stored tables and
-returns a DataFrame.  Jobs that build on the panel compute it once and cut its
-lineage with ``checkpoint()`` into the shared ``spark.checkpoint.dir``, so the
-several passes that read it (bounds, joins, windows) do not rebuild it and a
-lost executor does not force a recomputation from the raw feed.
+returns a DataFrame.  Jobs that build on the panel compute it once and write it
+below the shared ``spark.checkpoint.dir``.  The several passes that read it
+(bounds, joins, windows) then neither rebuild it nor read columns they don't use,
+and a lost executor does not force a recomputation from the raw feed.
 """
 
 from __future__ import annotations
@@ -25,9 +25,10 @@ def observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def built_panel(spark: SparkSession, data_dir: str, prefix: str = "ST_") -> DataFrame:
-    """The station panel of the folder's observations, checkpointed for reuse."""
-    obs = observations(spark, data_dir)
-    return panel_ops.station_panel(obs, prefix=prefix).checkpoint()
+    """The station panel of the folder's observations, stored for reuse."""
+    path = new_run_dir(spark, "panel")
+    panel_ops.station_panel(observations(spark, data_dir), prefix=prefix).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def observation_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:

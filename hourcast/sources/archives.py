@@ -42,6 +42,7 @@ def scan_landing(spark: SparkSession, landing_dir: str) -> DataFrame:
         .option("pathGlobFilter", "obs_*.zip")
         .option("recursiveFileLookup", "true")
         .load(landing_dir)
+        .withColumnRenamed("modificationTime", "modification_time")
     )
 
 
@@ -112,7 +113,8 @@ def archive_lines(archives: DataFrame) -> DataFrame:
                     parts.pop()
                 crlf = [p.endswith("\r") for p in parts]
                 lines = [p[:-1] if c else p for p, c in zip(parts, crlf)]
-                yield pd.DataFrame({"path": path, "line_no": range(1, len(lines) + 1), "line": lines, "crlf": crlf})
+                if lines:
+                    yield pd.DataFrame({"path": path, "line_no": range(1, len(lines) + 1), "line": lines, "crlf": crlf})
 
     return archives.select("path", "content").mapInPandas(unzip_lines, LINE_SCHEMA)
 
@@ -167,8 +169,8 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def header_audit(classified: DataFrame) -> DataFrame:
-    """Per archive: header style, CRLF use and counts of each line kind."""
+def header_audit(archives: DataFrame, classified: DataFrame) -> DataFrame:
+    """Per archive: header style, CRLF use and counts of each line kind; zeros for one without lines."""
     hdr_comment = (F.col("kind") == "header") & F.col("is_comment")
     hdr_plain = (F.col("kind") == "header") & ~F.col("is_comment")
     agg = classified.groupBy("path").agg(
@@ -183,16 +185,12 @@ def header_audit(classified: DataFrame) -> DataFrame:
         F.sum("junk").cast("long").alias("junk_values"),
     )
     style = F.when(F.col("_hc") == 1, "comment").when(F.col("_hp") == 1, "plain").otherwise("none")
-    return agg.select(
+    counts = ["lines", "comment_lines", "blank_lines", "data_lines", "bad_lines", "junk_values"]
+    return archives.select("path").join(agg, "path", "left").select(
         "path",
         style.alias("header_style"),
-        (F.col("_crlf") == 1).alias("crlf"),
-        "lines",
-        "comment_lines",
-        "blank_lines",
-        "data_lines",
-        "bad_lines",
-        "junk_values",
+        F.coalesce(F.col("_crlf") == 1, F.lit(False)).alias("crlf"),
+        *(F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts),
     )
 
 

@@ -69,7 +69,7 @@ def test_catalog(landed):
 
 def test_audit(landed):
     cat = arc.archive_catalog(landed)
-    audit = {r["path"].rsplit("_", 1)[1]: r for r in arc.header_audit(arc.classify_lines(arc.archive_lines(cat))).collect()}
+    audit = {r["path"].rsplit("_", 1)[1]: r for r in arc.header_audit(cat, arc.classify_lines(arc.archive_lines(cat))).collect()}
     a = audit["20240101-20240101.zip"]
     assert (a["header_style"], a["crlf"], a["lines"], a["comment_lines"], a["blank_lines"]) == ("comment", False, 9, 2, 1)
     assert (a["data_lines"], a["bad_lines"], a["junk_values"]) == (6, 3, 2)
@@ -97,3 +97,13 @@ def test_earlier_archive_wins_in_the_panel(landed):
     panel = {r["ds"].hour: r["y"] for r in station_panel(obs, order=F.struct("path", "line_no")).collect()}
     assert panel[2] == pytest.approx(12.0)
     assert panel[4] == pytest.approx(16.0)
+
+
+def test_an_archive_without_text_keeps_its_row_and_spoils_no_other(spark, landed):
+    empty = zipped("m.txt", "")
+    more = spark.createDataFrame([("file:/landing/obs_103_20240101-20240101.zip", datetime(2024, 2, 1), len(empty), empty)], SCHEMA)
+    archives = arc.archive_catalog(landed.union(more))
+    lines = arc.classify_lines(arc.archive_lines(archives))
+    rows = {r["path"][18:21]: r for r in arc.header_audit(archives, lines).where("path like '%_103_%' or path like '%_20240103-%'").collect()}
+    assert len(rows) == 2 and rows["103"][1:] == ("none", False, 0, 0, 0, 0, 0, 0)
+    assert arc.parse_observations(lines).count() == 6

@@ -2,23 +2,43 @@
 
 from __future__ import annotations
 
+import json
+import os
+
+import pytest
 from pyspark.sql import functions as F
 
-from hourcast.plans import forecasting
+from hourcast.operators.splits import split_counts
+from hourcast.plans import forecasting, preparation, service, training
+from hourcast.sources.tables import read_table
+
+
+@pytest.fixture(scope="module")
+def tested(spark, sf0001) -> dict[str, int]:
+    """Test windows of each station that has some."""
+    counts = split_counts(preparation.built_panel(spark, sf0001), forecasting.MODEL_SPEC)
+    return {r["unique_id"]: r["n_test"] for r in counts.where("n_test > 0").collect()}
 
 
-def test_every_station_with_enough_hours_is_validated_and_tested(spark, sf001):
-    frame = forecasting.feature_frame(spark, sf001)
-    by_split = {r["split"]: r["n"] for r in frame.groupBy("split").agg(F.count_distinct("unique_id").alias("n")).collect()}
-    assert by_split["test"] == by_split["validation"] == by_split["train"] > 1
+def test_scores_cover_every_test_window(spark, sf0001, tested):
+    rows = forecasting.model_test_scores(spark, sf0001).collect()
+    assert len(rows) == 4 * len(tested) and all(r["n"] == 24 * tested[r["unique_id"]] and r["mae"] <= r["rmse"] for r in rows)
+    naive = {}
+    for r in rows:
+        naive.setdefault(r["unique_id"], set()).add((r["naive_mae"], r["naive_rmse"], r["naive_mase"]))
+    assert all(len(v) == 1 for v in naive.values())
 
 
-def test_forecasts_cover_the_test_windows(spark, sf0001):
-    frame = forecasting.feature_frame(spark, sf0001)
-    tested = {r[0] for r in frame.where("split = 'test'").select("unique_id").distinct().collect()}
-    got = forecasting.basis_forecast(spark, sf0001)
-    assert {r[0] for r in got.select("unique_id").distinct().collect()} == tested
-    assert got.groupBy("unique_id", "cutoff").count().where("count != 24").isEmpty()
+def test_the_last_window_ends_with_the_panel(spark, sf0001, tested):
+    last = {r["unique_id"]: r["ds"] for r in preparation.built_panel(spark, sf0001).groupBy("unique_id").agg(F.max("ds").alias("ds")).collect()}
+    rows = forecasting.model_last_window(spark, sf0001).collect()
+    assert len(rows) == 4 * 24 * len(tested) and all(r["ds"] == last[r["unique_id"]] for r in rows if r["step"] == 24)
+
+
+def test_knowing_the_weather_is_scored_on_the_same_windows(spark, sf0001, tested):
+    rows = forecasting.known_weather_gain(spark, sf0001).collect()
+    assert {r["unique_id"]: r["n"] for r in rows} == {k: 24 * n for k, n in tested.items()}
+    assert all(r["mae_calendar"] > 0 and r["mae_weather"] > 0 and r["mae_calendar"] != r["mae_weather"] for r in rows)
 
 
 def test_training_run_writes_a_record_and_a_model_each(spark, sf0001, tmp_path):
@@ -29,6 +49,48 @@ def test_training_run_writes_a_record_and_a_model_each(spark, sf0001, tmp_path):
     assert stored == {r["run_id"] for r in runs}
 
 
+def test_reloaded_models_forecast_the_same(spark, sf0001):
+    assert [r["max_abs_diff"] for r in forecasting.model_store(spark, sf0001).collect()] == [0.0] * 4
+    assert forecasting.batch_predict(spark, sf0001).groupBy("unique_id", "cutoff").count().where("count != 24").isEmpty()
+
+
 def test_backtest_scores_every_model(spark, sf0001):
     rows = forecasting.model_backtest(spark, sf0001).collect()
-    assert len({r["model"] for r in rows}) == 4 and all(r["mae"] <= r["rmse"] for r in rows)
+    assert len({r["model"] for r in rows}) == 4 and len({r["n"] for r in rows}) == 1 and all(r["mae"] <= r["rmse"] for r in rows)
+
+
+def test_from_landed_files_to_the_report(spark, sf001, tmp_path):
+    roster = read_table(spark, sf001, "model_roster")
+    for row in read_table(spark, sf001, "station_archives").limit(3).collect():
+        with open(tmp_path / row["path"].rsplit("/", 1)[1], "wb") as file:
+            file.write(row["content"])
+    with pytest.raises(ValueError, match="no landed archive"):
+        training.run_all(spark, str(tmp_path), roster, stations=[1])
+    rows = training.run_all(spark, str(tmp_path), roster, out_dir=f"{tmp_path}/out").collect()
+    assert [r["position"] for r in rows] == [1, 2, 3, 4] and len({r["run_id"] for r in rows}) == 4
+    assert len({(r["stations"], r["n"]) for r in rows}) == 1 and all(r["test_mae"] <= r["test_rmse"] for r in rows)
+    logged = {r["run_id"] for r in spark.read.parquet(f"{tmp_path}/out/training/runs").collect()}
+    assert logged == {r["run_id"] for r in rows} and {"model_comparison.csv", "MODEL_COMPARISON.md"} <= set(os.listdir(tmp_path / "out" / "report"))
+
+
+def test_an_answer_depends_on_its_request_alone(spark, sf0001, tmp_path):
+    # Bodies made up for the test.
+    wave = [{"ds": f"2024-01-{1 + k // 24:02d}T{k % 24:02d}:30:00", "y": 5 + k % 24} for k in range(200)]
+    gap = [p | {"y": None} if 50 < k < 60 else p for k, p in enumerate(wave) if k % 50]
+    bodies = [{"series": wave, "model": "memory"}, {"series": gap, "h": 60}, {"series": [{"ds": "2024-01-01 00:00:00", "y": None}]}, {"series": []}, {"series": wave[:1], "h": -1, "model": "patch"}]
+    rows = [(i, json.dumps(b)) for i, b in enumerate(bodies)]
+    read_table(spark, sf0001, "observations").write.parquet(f"{tmp_path}/observations.parquet")
+    found = []
+    for part in (rows, rows[1:]):
+        spark.createDataFrame(part, "request_id bigint, body string").write.mode("overwrite").parquet(f"{tmp_path}/forecast_requests.parquet")
+        store = f"{tmp_path}/store"
+        if not found:
+            forecasting.model_training_run(spark, str(tmp_path), service.WEATHERLESS, out_dir=store)
+        found.append({r["request_id"]: r for r in service.trained_forecast_service(spark, str(tmp_path), store).collect()})
+    assert all(found[0][i] == found[1][i] for i in found[1])
+    got = found[0]
+    assert [got[i]["model"] for i in range(5)] == ["memory", "basis", "basis", None, "basis"] and got[3]["error"] == "payload.series is required"
+    assert [got[i]["n_forecast"] for i in range(5)] == [24, 60, 24, None, 0]
+    points = json.loads(got[1]["response"])["forecast"]
+    assert points[0]["ds"] == "2024-01-09 08:30:00" and all(p["low"] <= p["yhat"] <= p["high"] for p in points)
+    assert {p["yhat"] for p in json.loads(got[2]["response"])["forecast"]} == {0.0}
