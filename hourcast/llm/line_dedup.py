@@ -1,14 +1,15 @@
 """Removal of lines that repeat across documents.
 
 Lines are compared by the hash of their trimmed, lower-cased text.  The hashes are dealt
-out by ranges of (hash, document) and sorted by document and position, so that the first
-occurrence in each document leads its group and a line found everywhere spreads over many
-tasks.  What comes back per document is a sparse bitmap of the lines to drop, not text.
+out by ranges and sorted by document and position, so that one pass over a range meets the
+first occurrence in each document before its others, and counts it alone.  Each hash is cut
+into slices of documents, so that a line found everywhere spreads over many tasks.  What
+comes back per document is a sparse bitmap of the lines to drop, not text.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hourcast.llm.stored import row_key, store
@@ -18,6 +19,7 @@ UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 BLANKS = " \t\n\x0b\x0c\r"
 MIN_DOCUMENTS = 10
 WORD_BITS = 64
+SLICES = 64  # of the documents that share a line
 
 
 def line_key(line: Column) -> Column:
@@ -41,16 +43,19 @@ def drop_bitmaps(documents: DataFrame, min_documents: int = MIN_DOCUMENTS, keep_
     # There is always a line; an inner explode would split every text twice to make sure.
     numbered = documents.select(row_key().alias("key"), F.posexplode_outer(lines(F.col("text"))).alias("position", "line"))
     keyed = numbered.withColumn("line", line_key(F.col("line"))).where(F.col("line") != "")
-    # Two independent hashes: 96 bits tell lines apart at any corpus size.
+    # Two independent hashes: 96 bits tell lines apart at any corpus size.  Slices spread a very common line.
     hashed = keyed.select("key", "position", F.struct(F.xxhash64("line").alias("a"), F.hash("line").alias("b")).alias("hash"))
-    ranged = store(hashed, "line_hashes").repartitionByRange("hash", "key").sortWithinPartitions("hash", "key", "position")
-    per_document = ranged.groupBy("hash", "key").agg(F.min("position").alias("first"), F.sort_array(F.collect_set("position")).alias("positions"))
-    shared = per_document.groupBy("hash").agg(F.count("*").alias("documents"), F.min(F.struct("key", "first")).alias("origin")).where(F.col("documents") >= min_documents)
-    hits = per_document.select("hash", "key", "positions").join(shared, "hash")
+    ranged = store(hashed, "line_hashes").withColumn("slice", F.pmod(F.xxhash64("key"), F.lit(SLICES)).cast("int")).repartitionByRange("hash", "slice")
+    # Each range is read once in the order of documents and lines; a document's first row with a line counts it.
+    in_order = Window.partitionBy("hash", "slice").orderBy("key", "position")
+    before = F.lag(F.struct("key")).over(in_order)
+    streamed = ranged.select("*", (before.isNull() | (before["key"] != F.col("key"))).alias("first"))
+    counts = streamed.where("first").groupBy("hash", "slice").agg(F.count("*").alias("documents"), F.min(F.struct("key", "position")).alias("origin"))
+    shared = counts.groupBy("hash").agg(F.sum("documents").alias("documents"), F.min("origin").alias("origin")).where(F.col("documents") >= min_documents)
+    hits = streamed.join(shared.select("hash", "origin"), "hash")
     if keep_first:
-        is_origin = F.col("key") == F.col("origin.key")
-        hits = hits.withColumn("positions", F.when(is_origin, F.slice("positions", 2, F.size("positions"))).otherwise(F.col("positions")))
-    bits = hits.select("key", F.explode("positions").alias("position")).select(
+        hits = hits.where((F.col("key") != F.col("origin.key")) | (F.col("position") != F.col("origin.position")))
+    bits = hits.select(
         "key", F.floor(F.col("position") / WORD_BITS).cast("int").alias("word"), F.expr(f"shiftleft(1L, position % {WORD_BITS})").alias("bit")
     )
     words = bits.repartition("key").groupBy("key", "word").agg(F.bit_or("bit").alias("bits"))

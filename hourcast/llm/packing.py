@@ -24,8 +24,7 @@ from hourcast.sources.tables import read_table
 
 SEQUENCE_TOKENS = 2048
 END_ID = 0
-# Documents packed together.  More of them save less than one sequence in a thousand.
-GROUP_PIECES = 10_000
+GROUP_PIECES = 10_000  # packed together in one task
 
 # How byte-level BPE vocabularies of this kind split a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -59,15 +58,16 @@ def load_encoder(folder: str, name: str = "byte_bpe_50k") -> Callable[[str], lis
     return encode
 
 
-def tokenised_pieces(documents: DataFrame, tokenizer_dir: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
+def tokenised_pieces(documents: DataFrame, tokenizer_dir: str, capacity: int = SEQUENCE_TOKENS, with_tokens: bool = False) -> DataFrame:
     """Tokenise every text, end it with ``END_ID`` and cut what is longer than a sequence.
 
     One row per piece: ``doc_id``, ``piece``, ``start``, ``length`` and ``ids_crc32`` (of the
-    ids as little-endian unsigned 32-bit integers).  Only a first piece can be shorter than a
-    sequence.  Null texts count as empty and give one piece of one token.
+    ids as little-endian unsigned 32-bit integers), and these bytes themselves as ``tokens`` if
+    wanted.  Only a first piece can be shorter than a sequence.  Null texts count as empty and give one piece of one token.
     """
     kind = documents.schema["doc_id"].dataType.simpleString()
-    names = ["doc_id", "piece", "start", "length", "ids_crc32"]
+    names = ["doc_id", "piece", "start", "length", "ids_crc32", *(["tokens"] if with_tokens else [])]
+    types = (pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = load_encoder(tokenizer_dir)
@@ -78,12 +78,14 @@ def tokenised_pieces(documents: DataFrame, tokenizer_dir: str, capacity: int = S
                 cuts = [*range(len(ids) % capacity or min(capacity, len(ids)), len(ids) + 1, capacity)]
                 for piece, (start, end) in enumerate(zip([0, *cuts], cuts)):
                     source.append(i)
-                    rows.append((piece, start, end - start, zlib.crc32(ids[start:end].tobytes())))
+                    tokens = ids[start:end].tobytes()
+                    rows.append((piece, start, end - start, zlib.crc32(tokens), *([tokens] if with_tokens else [])))
             if rows:
-                made = [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.int64(), pa.int64(), pa.int64()))]
+                made = [pa.array(c, t) for c, t in zip(zip(*rows), types)]
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(source)), *made], names)
 
-    return documents.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, piece int, start long, length long, ids_crc32 long")
+    schema = f"doc_id {kind}, piece int, start long, length long, ids_crc32 long" + (", tokens binary" if with_tokens else "")
+    return documents.select("doc_id", "text").mapInArrow(run, schema)
 
 
 def sum_of_squares(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
@@ -115,24 +117,42 @@ def sum_of_squares(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.n
 def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows with a ``length`` of at most ``capacity``.
 
-    Rows are packed in groups of about ``GROUP_PIECES``, each in a task of its own.
-    ``pieces`` must be a stored table, so that its rows stay in their groups when a task
-    runs again.  Columns named ``sequence_id`` or ``offset`` are replaced.
+    Rows are packed in groups of about ``GROUP_PIECES``, each in a task of its own.  What is in
+    part-filled sequences is then packed again in fewer groups, until one group holds it all.
+    That ends early where most sequences stay part-filled, because few lengths fit together.
+    ``pieces`` must be a stored table, so that its rows stay in their groups when a task runs
+    again.  Columns named ``sequence_id`` or ``offset`` are replaced.
     """
     pieces = pieces.drop("sequence_id", "offset")
-    groups = -(-pieces.count() // GROUP_PIECES) or 1
-
-    def pack(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        sequence, offset = sum_of_squares(rows["length"].to_numpy(), capacity)
-        return rows.drop(columns="_group").assign(sequence_id=(int(key[0]) << 32) + sequence, offset=offset)
-
-    grouped = pieces.withColumn("_group", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(groups)))
-    return grouped.groupBy("_group").applyInPandas(pack, extended(pieces.schema, "sequence_id long, offset long"))
-
-
-def pack_documents(documents: DataFrame, tokenizer_dir: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
-    """Where each document's tokens go: the index from which a loader reads its sequences."""
-    return pack_pieces(store(tokenised_pieces(documents, tokenizer_dir, capacity), "token_pieces"), capacity)
+    schema = extended(pieces.schema, "sequence_id long, offset long")
+
+    def packed(rows: DataFrame, groups: int, turn: int) -> DataFrame:
+        def pack(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+            sequence, offset = sum_of_squares(rows["length"].to_numpy(), capacity)
+            return rows.drop(columns="_group").assign(sequence_id=(turn << 58) + (int(key[0]) << 32) + sequence, offset=offset)
+
+        grouped = rows.withColumn("_group", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(groups)))
+        return grouped.groupBy("_group").applyInPandas(pack, schema)
+
+    groups, turn, done = -(-pieces.count() // GROUP_PIECES) or 1, 0, None
+    while groups > 1:
+        now = store(packed(pieces, groups, turn), "sequences")
+        part_filled = now.groupBy("sequence_id").agg(F.sum("length").alias("filled")).where(F.col("filled") < capacity).select("sequence_id")
+        part_filled = store(part_filled, "part_filled")
+        full = now.join(part_filled, "sequence_id", "left_anti").select(schema.names)
+        done = full if done is None else done.union(full)
+        pieces = store(now.join(part_filled, "sequence_id", "left_semi").drop("sequence_id", "offset"), "token_pieces")
+        fewer, turn = -(-pieces.count() // GROUP_PIECES) or 1, turn + 1
+        if fewer >= groups:
+            break
+        groups = fewer
+    last = packed(pieces, groups, turn)
+    return last if done is None else done.union(last)
+
+
+def pack_documents(documents: DataFrame, tokenizer_dir: str, capacity: int = SEQUENCE_TOKENS, with_tokens: bool = False) -> DataFrame:
+    """Where each document's tokens go, and the tokens themselves if wanted: a loader can then read sequences from this alone."""
+    return pack_pieces(store(tokenised_pieces(documents, tokenizer_dir, capacity, with_tokens), "token_pieces"), capacity)
 
 
 def packed_documents(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -348,3 +348,34 @@ def test_wanted_rows_are_those_of_a_plain_join(spark):
     got = wanted_rows(rows, F.col("id"), wanted)
     assert got.columns == ["id", "other"] and sorted(r["id"] for r in got.collect()) == list(range(0, 5000, 13))
     assert wanted_rows(rows, F.col("id"), wanted.limit(0)).count() == 0
+
+
+def test_part_filled_sequences_of_all_groups_are_packed_again(spark, monkeypatch):
+    monkeypatch.setattr(packing, "GROUP_PIECES", 60)
+    rng = random.Random(1)
+    lengths = [rng.randint(5, 120) for _ in range(1000)]
+    pieces = spark.createDataFrame(list(enumerate(lengths)), "doc_id int, length long").checkpoint()
+    rows = packing.pack_pieces(pieces, 1000).collect()
+    assert sorted(r["doc_id"] for r in rows) == list(range(1000))
+    filled: dict = {}
+    for r in sorted(rows, key=lambda r: r["offset"]):
+        assert filled.get(r["sequence_id"], 0) == r["offset"]
+        filled[r["sequence_id"]] = r["offset"] + r["length"]
+    # Seventeen groups by themselves would leave about as many sequences part-filled.
+    assert max(filled.values()) <= 1000 and len(filled) <= -(-sum(lengths) // 1000) + 2
+
+
+def test_sequences_can_be_read_from_the_index_alone(docs, texts):
+    folder = os.environ["TOKENIZER_DIR"]
+    encode, found = packing.load_encoder(folder), {}
+    for r in packing.pack_documents(docs, folder, 512, with_tokens=True).orderBy("piece").collect():
+        assert len(r["tokens"]) == 4 * r["length"]
+        if r["doc_id"] is not None:
+            found[r["doc_id"]] = found.get(r["doc_id"], []) + np.frombuffer(r["tokens"], "<u4").tolist()
+    assert found == {i: [*encode(t or ""), packing.END_ID] for i, t, _ in texts if i is not None}
+
+
+def test_columns_may_have_any_name(docs):
+    extra = docs.withColumns({"_key": F.lit(1), "key": F.lit(2), "dropped": F.lit(3)})
+    kept = line_dedup.drop_repeated_lines(extra)
+    assert kept.count() == docs.count() and {"_key", "key", "dropped"} <= set(kept.columns)
