@@ -55,8 +55,8 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the tokens of every document in sequences; the tokenizer's folder is TOKENIZER_DIR."""
-    return pack_documents(docs, os.environ["TOKENIZER_DIR"])
+    """Place every document in sequences and keep its tokens there; the tokenizer's folder is TOKENIZER_DIR."""
+    return pack_documents(docs, os.environ["TOKENIZER_DIR"], with_tokens=True)
 
 
 STAGES = [
