@@ -45,7 +45,9 @@ def wanted_rows(rows: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
     byte = F.conv(F.hex(F.substring("_marks", (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
     likely = rows.join(F.broadcast(marks), F.bitmap_bucket_number(slot(key)) == F.col("_part"))
     passed = F.floor(byte / F.pow(F.lit(2), place % 8)) % 2 == 1
-    return likely.where(passed).select(rows.columns).join(wanted.select(F.col(name).alias("_key")), key == F.col("_key"), "left_semi")
+    # No semi-join: Spark would move that below the filter and shuffle all rows for it.
+    exact = wanted.select(F.col(name).alias("_key")).distinct()
+    return likely.where(passed).select(rows.columns).join(exact, key == F.col("_key")).select(rows.columns)
 
 
 def extended(schema: T.StructType, ddl: str) -> T.StructType:
