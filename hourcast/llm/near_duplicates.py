@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourcast.llm.components import smallest_reachable
+from hourcast.llm.components import smallest_reachable, with_more_links
 from hourcast.llm.stored import store, wanted_rows
 from hourcast.llm.wordhash import BLANK_SEPARATED, mix, shingle_hashes, word_hashes
 from hourcast.sources.tables import read_table
@@ -146,10 +146,13 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.where(100 * shared >= percent * (F.size("x") + F.size("y") - shared)).select("a", "b")
 
 
-def broken_families(likely: DataFrame, sure: DataFrame) -> DataFrame:
-    """Nodes that likely links join but confirmed ones don't: ``node``, ``family`` and its ``centre``, the node with most likely links."""
-    families, linked = smallest_reachable(likely), smallest_reachable(sure)
-    placed = families.withColumnRenamed("component", "family").join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
+def broken_families(likely: DataFrame, families: DataFrame, linked: DataFrame) -> DataFrame:
+    """Nodes that likely links join but confirmed ones don't: ``node``, ``family`` and its ``centre``, the node with most likely links.
+
+    ``families`` and ``linked`` are the components of both kinds of links.
+    """
+    members = families.union(families.select("component", "component").distinct())
+    placed = members.withColumnRenamed("component", "family").join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
     ends = likely.select(F.col("a").alias("node")).union(likely.select("b")).groupBy("node").agg(F.count("*").alias("n"))
     centres = placed.join(ends, "node").groupBy("family").agg(
         F.min("component").alias("low"), F.max("component").alias("high"), F.max_by("node", F.struct("n", "node")).alias("centre")
@@ -228,15 +231,16 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
 
     # Likely links show which nodes have a partner at all; only their full sets are gathered.
     likely = store(agreeing(most_typical_partner(postings), nodes, matches), "pairs")
-    apart = agreeing(pairs_across(postings, smallest_reachable(likely), percent), nodes, matches)
-    likely = store(likely.union(apart), "pairs")
+    families = smallest_reachable(likely)
+    apart = store(agreeing(pairs_across(postings, families, percent), nodes, matches), "pairs")
+    families, likely = with_more_links(families, apart), likely.union(apart)
     wanted = likely.select(F.col("a").alias("doc_id")).union(likely.select("b")).distinct()
     sets = store(full_sets(wanted_rows(documents.select("doc_id", "text"), F.col("doc_id"), wanted), words), "shingle_sets")
 
-    links = store(confirmed(likely, sets, percent), "links")
-    edited = store(edits(broken_families(likely, links), sets, percent), "edits")
-    links = store(links.union(nearest_to_centre(edited)), "links")
-    components = smallest_reachable(links.union(sharing_edits(edited, smallest_reachable(links), percent)))
+    linked = smallest_reachable(confirmed(likely, sets, percent))
+    edited = store(edits(broken_families(likely, families, linked), sets, percent), "edits")
+    linked = with_more_links(linked, nearest_to_centre(edited))
+    components = with_more_links(linked, sharing_edits(edited, linked, percent))
 
     named = nodes.join(components, "node", "left").select("digest_a", "digest_b", F.coalesce("component", "node").alias("component_id"))
     linked = usable.select("doc_id", "n_shingles", "digest_a", "digest_b").join(named, ["digest_a", "digest_b"])
