@@ -5,16 +5,15 @@ per station-hour, insert the missing hours between the first and last kept hour,
 add calendar features, fill covariates (forward, then backward, then 0) and
 interpolate the temperature linearly in time (flat beyond the known ends).
 
-Partitioning: after the dedupe aggregate the rows are shuffled once by series,
-and every later step (grid generation, the ascending and the descending fill
-windows) runs inside that partitioning with local sorts only.  A window partition
-holds one station's hours, which the span bounds: repeated deliveries have been
-collapsed by then, however many copies the feed carried.
+Partitioning: after the dedupe aggregate the rows are shuffled once by series and time
+block.  Fills look for known values inside the block first and take what is missing from
+a small table of block ends, so one task sorts a block's hours at most, however long a
+series is.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hourcast.config import CALENDAR, MEASURES, PANEL_COLUMNS, WEATHER
@@ -23,6 +22,8 @@ from hourcast.functions.numeric import nan_to_null
 from hourcast.functions.timecols import add_hours, epoch_hours, hours_between, on_the_hour
 from hourcast.operators.dedupe import keep_first_delivery
 
+BLOCK_HOURS = 366 * 24  # hours of a series that one task sorts at once
+
 
 def kept_hourly_rows(
     obs: DataFrame,
@@ -44,32 +45,61 @@ def kept_hourly_rows(
     return keep_first_delivery(cleaned, keys=("unique_id", "ds"), order="_order").drop("_order")
 
 
-def hourly_grid(kept: DataFrame) -> DataFrame:
-    """Every whole hour from each series' first to last kept hour.
+def in_blocks(kept: DataFrame, block_hours: int = BLOCK_HOURS) -> DataFrame:
+    """Kept rows by series and time block, with what lies beyond their block.
 
-    Inserted hours carry NULL measures.  Built with ``lead`` over the series
-    partition and an ``explode`` of the hours up to the next kept row, so no join
-    and no extra shuffle are needed.
+    ``_next_ds`` is the first kept hour after the block.  ``_before`` and ``_after`` hold, for
+    every measure, the nearest known value outside the block, and for the target also its hour.
     """
-    w = Window.partitionBy("unique_id").orderBy("ds")
-    nxt = F.lead("ds").over(w)
-    steps = F.when(nxt.isNull(), F.lit(0)).otherwise(hours_between("ds", nxt) - 1)
-    with_next = kept.select("*", steps.alias("_gap"))
-    grid = with_next.select(
-        "*", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_gap").cast("bigint"))).alias("_k")
+    # Both sides of the join below read this one shuffle.  Without the filter, the join would add it
+    # to one side alone, and the rows would be read and deduplicated twice.
+    rows = kept.withColumn("_block", F.floor(epoch_hours("ds") / block_hours)).where("unique_id is not null and _block is not null")
+    rows = rows.repartition("unique_id", "_block")
+    known_at = {c: F.when(F.col(c).isNotNull(), F.col("ds")) for c in MEASURES}
+    ends = rows.groupBy("unique_id", "_block").agg(
+        F.min("ds").alias("_first_ds"),
+        F.min(known_at["y"]).alias("first_t"),
+        F.max(known_at["y"]).alias("last_t"),
+        *[F.min_by(c, known_at[c]).alias(f"first_{c}") for c in MEASURES],
+        *[F.max_by(c, known_at[c]).alias(f"last_{c}") for c in MEASURES],
     )
-    inserted = F.col("_k") > 0
-    return grid.select(
+    # One row per block is left, so a series' blocks are few.
+    series = Window.partitionBy("unique_id")
+    earlier = series.orderBy(F.col("_block").asc()).rowsBetween(Window.unboundedPreceding, -1)
+    later = series.orderBy(F.col("_block").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    carried = ["t", *MEASURES]
+    borders = ends.select(
         "unique_id",
-        add_hours("ds", F.col("_k").cast("int")).alias("ds"),
-        *[F.when(inserted, F.lit(None).cast("double")).otherwise(F.col(c)).alias(c) for c in MEASURES],
+        "_block",
+        F.lead("_first_ds").over(series.orderBy(F.col("_block").asc())).alias("_next_ds"),
+        F.struct(*[F.last(f"last_{c}", ignorenulls=True).over(earlier).alias(c) for c in carried]).alias("_before"),
+        F.struct(*[F.last(f"first_{c}", ignorenulls=True).over(later).alias(c) for c in carried]).alias("_after"),
     )
+    # Shuffling the borders to the rows, which are partitioned by these keys, leaves the rows where they are.
+    return rows.join(borders.hint("shuffle_hash"), ["unique_id", "_block"])
+
 
+def _block_windows() -> tuple[WindowSpec, WindowSpec]:
+    """The hours of a block in ascending and in descending order."""
+    block = Window.partitionBy("unique_id", "_block")
+    return block.orderBy(F.col("ds").asc()), block.orderBy(F.col("ds").desc())
 
-def _fill_windows() -> tuple[Window, Window]:
-    past = Window.partitionBy("unique_id").orderBy(F.col("ds").asc()).rowsBetween(Window.unboundedPreceding, 0)
-    future = Window.partitionBy("unique_id").orderBy(F.col("ds").desc()).rowsBetween(Window.unboundedPreceding, 0)
-    return past, future
+
+def _hours_to_next() -> Column:
+    """0 for the kept hour itself, then 1, 2, ... for each missing hour up to the next kept one."""
+    following = F.coalesce(F.lead("ds").over(_block_windows()[0]), F.col("_next_ds"))
+    gap = F.coalesce(hours_between("ds", following) - 1, F.lit(0).cast("bigint"))
+    return F.sequence(F.lit(0).cast("bigint"), gap)
+
+
+def hourly_grid(kept: DataFrame) -> DataFrame:
+    """Every whole hour from each series' first to last kept hour; inserted hours carry NULL measures."""
+    hours = in_blocks(kept).withColumn("_hours", _hours_to_next()).select("*", F.explode("_hours").alias("_k"))
+    return hours.select(
+        "unique_id",
+        add_hours("ds", F.col("_k").cast("int")).alias("ds"),
+        *[F.when(F.col("_k") == 0, F.col(c)).alias(c) for c in MEASURES],
+    )
 
 
 def _calendar_as_float(ds: str = "ds") -> list[Column]:
@@ -77,44 +107,43 @@ def _calendar_as_float(ds: str = "ds") -> list[Column]:
     return [cal[c].cast("float").alias(c) for c in CALENDAR]
 
 
-def fill_and_interpolate(grid: DataFrame) -> DataFrame:
-    """Covariates: value, else last before, else first after, else 0.  Target: linear in time.
+def fill_and_interpolate(kept: DataFrame, block_hours: int = BLOCK_HOURS) -> DataFrame:
+    """Insert missing hours and fill every value.
 
-    One ``select`` holds every window expression, so all columns share the two
-    sorts (ascending and descending).  Series whose target is never known come
-    out with NULL ``y`` everywhere and are dropped.
+    Covariates: value, else last before, else first after, else 0.  Target: linear in time.
+    A missing hour has the covariates of the kept hour before it, so rows are filled first and
+    hours inserted after that.  Series whose target is never known are dropped.
     """
-    past, future = _fill_windows()
-    t = epoch_hours("ds")
-    point = F.when(F.col("y").isNotNull(), F.struct(t.alias("t"), F.col("y").alias("v")))
-    prev = F.last(point, ignorenulls=True).over(past)
-    nxt = F.last(point, ignorenulls=True).over(future)
-    staged = grid.select(
+    up, down = _block_windows()
+    past, future = (w.rowsBetween(Window.unboundedPreceding, 0) for w in (up, down))
+    point = F.when(F.col("y").isNotNull(), F.struct(F.col("ds").alias("t"), F.col("y").alias("v")))
+    border = lambda side: F.when(F.col(side)["t"].isNotNull(), F.struct(F.col(side)["t"].alias("t"), F.col(side)["y"].alias("v")))
+    filled = in_blocks(kept, block_hours).select(
         "unique_id",
         "ds",
-        F.col("y").alias("_y"),
-        prev.alias("_prev"),
-        nxt.alias("_next"),
+        _hours_to_next().alias("_hours"),
+        F.coalesce(F.last(point, ignorenulls=True).over(past), border("_before")).alias("_prev"),
+        F.coalesce(F.last(point, ignorenulls=True).over(down.rowsBetween(Window.unboundedPreceding, -1)), border("_after")).alias("_next"),
         *[
             F.coalesce(
-                F.col(c),
                 F.last(c, ignorenulls=True).over(past),
+                F.col("_before")[c],
                 F.last(c, ignorenulls=True).over(future),
+                F.col("_after")[c],
                 F.lit(0.0),
             ).alias(c)
             for c in WEATHER
         ],
     )
+    hours = filled.select("*", F.explode("_hours").alias("_k")).withColumn("ds", add_hours("ds", F.col("_k").cast("int")))
     p, n = F.col("_prev"), F.col("_next")
-    span = (n["t"] - p["t"]).cast("double")
+    since = hours_between(p["t"], "ds")
     y = (
-        F.when(F.col("_y").isNotNull(), F.col("_y"))
-        .when(p.isNull(), n["v"])
-        .when(n.isNull(), p["v"])
-        .when(span == 0, p["v"])
-        .otherwise(p["v"] + (n["v"] - p["v"]) * ((epoch_hours("ds") - p["t"]).cast("double") / span))
+        F.when(p.isNull(), n["v"])
+        .when(n.isNull() | (since == 0), p["v"])
+        .otherwise(p["v"] + (n["v"] - p["v"]) * (since.cast("double") / hours_between(p["t"], n["t"]).cast("double")))
     )
-    out = staged.select(
+    out = hours.select(
         "unique_id",
         "ds",
         y.cast("float").alias("y"),
@@ -129,9 +158,10 @@ def station_panel(
     prefix: str = "ST_",
     order: str | Column = "ingest_order",
     station: str = "STN",
+    block_hours: int = BLOCK_HOURS,
 ) -> DataFrame:
     """The gap-free hourly panel: unique_id, ds, y and the 16 covariates, all non-null floats."""
-    return fill_and_interpolate(hourly_grid(kept_hourly_rows(obs, prefix, order, station)))
+    return fill_and_interpolate(kept_hourly_rows(obs, prefix, order, station), block_hours)
 
 
 def causal_panel(
@@ -139,6 +169,7 @@ def causal_panel(
     prefix: str = "ST_",
     order: str | Column = "ingest_order",
     station: str = "STN",
+    block_hours: int = BLOCK_HOURS,
 ) -> DataFrame:
     """Panel that never looks ahead: forward fill only, with imputation flags.
 
@@ -147,16 +178,23 @@ def causal_panel(
     dropped.  ``y_imputed`` marks hours without a known temperature and
     ``covariates_imputed`` counts the weather covariates that were carried forward.
     """
-    grid = hourly_grid(kept_hourly_rows(obs, prefix, order, station))
-    past, _ = _fill_windows()
-    missing = sum(F.col(c).isNull().cast("int") for c in WEATHER)
-    staged = grid.select(
+    past = _block_windows()[0].rowsBetween(Window.unboundedPreceding, 0)
+    inserted = F.col("_k") > 0
+    filled = in_blocks(kept_hourly_rows(obs, prefix, order, station), block_hours).select(
         "unique_id",
         "ds",
-        F.coalesce(F.col("y"), F.last("y", ignorenulls=True).over(past)).alias("y"),
-        *[F.coalesce(F.col(c), F.last(c, ignorenulls=True).over(past), F.lit(0.0)).alias(c) for c in WEATHER],
-        F.col("y").isNull().alias("y_imputed"),
-        missing.cast("int").alias("covariates_imputed"),
+        _hours_to_next().alias("_hours"),
+        *[F.coalesce(F.last(c, ignorenulls=True).over(past), F.col("_before")[c]).alias(c) for c in MEASURES],
+        F.col("y").isNull().alias("_unknown"),
+        sum(F.col(c).isNull().cast("int") for c in WEATHER).alias("_missing"),
+    )
+    staged = filled.select("*", F.explode("_hours").alias("_k")).select(
+        "unique_id",
+        add_hours("ds", F.col("_k").cast("int")).alias("ds"),
+        "y",
+        *[F.coalesce(c, F.lit(0.0)).alias(c) for c in WEATHER],
+        (inserted | F.col("_unknown")).alias("y_imputed"),
+        F.when(inserted, F.lit(len(WEATHER))).otherwise(F.col("_missing")).cast("int").alias("covariates_imputed"),
     )
     return staged.where(F.col("y").isNotNull()).select(
         "unique_id",
@@ -206,8 +244,8 @@ def write_panel(panel: DataFrame, path: str) -> None:
 
     Rows are sorted by unique_id and ds within each series file.  Dynamic
     partition overwrite leaves the other series' folders untouched.  A panel
-    built by ``station_panel`` is already hash-partitioned by series, so each
-    series lands in one file without another shuffle.
+    built by ``station_panel`` is already partitioned by series and time block,
+    so each block lands in one file without another shuffle.
     """
     (
         panel.sortWithinPartitions("unique_id", "ds")
@@ -244,6 +282,7 @@ __all__ = [
     "causal_panel",
     "fill_and_interpolate",
     "hourly_grid",
+    "in_blocks",
     "imputation_share",
     "kept_hourly_rows",
     "read_panel",

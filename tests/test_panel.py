@@ -79,3 +79,17 @@ def test_dedupe_keeps_earliest_delivery(small_obs):
     assert rows[(1, datetime(2024, 1, 1, 1))]["ingest_order"] == 2
     assert rows[(1, datetime(2024, 1, 1, 2, 30))]["y"] == 50.0
     assert len(rows) == 8
+
+
+def test_panels_do_not_depend_on_time_blocks(spark):
+    """Values are carried over the ends of blocks, also over blocks without a row or without a known value."""
+    readings = [(0, None, None, None), (1, 10.0, None, 3.0), (4, None, 1000.0, None), (11, None, None, None), (12, 21.0, None, None), (19, None, 990.0, None), (23, None, None, None)]
+    rows = [obs_row(i, stn, hour, y=y, p=p, q=q) for i, (hour, y, p, q) in enumerate(readings) for stn in (1, 2)]
+    obs = spark.createDataFrame(rows, OBS_SCHEMA)
+    for build in (station_panel, causal_panel):
+        whole = sorted(map(tuple, build(obs).collect()))
+        assert len(whole) == (48 if build is station_panel else 46)
+        for hours in (1, 3, 5):
+            assert sorted(map(tuple, build(obs, block_hours=hours).collect())) == whole
+    y = [r["y"] for r in station_panel(obs, block_hours=3).where("unique_id = 'ST_1'").orderBy("ds").collect()]
+    assert y == pytest.approx([10.0, *range(10, 22), *[21] * 11])
