@@ -6,21 +6,23 @@ a restart cannot double-count:
 
 * ``observation_feed``: upsert of the earliest delivered reading per station-hour.
 * ``forecast_answers``: stateless answers into the exactly-once file sink.
-* ``request_counts``: distinct requests per label set (dedupe state plus a running count).
+* ``request_counts``: distinct requests per label set.
 * ``request_slots``: distinct requests per 15-second slot and label set.
 
-Lateness: the telemetry streams count every event however late it arrives, so
-they keep no watermark and their state grows with the distinct event ids and
-slots seen; ``allowed_lateness`` bounds it at the price of dropping lines
-later than that.
+Lateness: the telemetry streams count every request however late its line
+arrives.  The ids counted so far are kept in a table by day, of which each
+batch reads only its own days, so no state grows in the executors' memory.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hourcast.functions.timecols import floor_instant
 from hourcast.operators import requests as req
 from hourcast.operators.telemetry import LABELS, SLIDE_SECONDS
 from hourcast.streaming.upsert import merge_batch
@@ -52,18 +54,19 @@ def observation_feed(feed: DataFrame, table_path: str, checkpoint: str, availabl
 
     The table holds, per (STN, ds), the row with the smallest ingest_order.  A
     late row replaces the stored one only when it was delivered earlier; exact
-    copies change nothing.  The table is partitioned by station.
+    copies change nothing.  The table is partitioned by month, so a batch rewrites
+    the months that it has readings of and not the whole past of its stations.
     """
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         merge_batch(
-            batch.select(*DEDUPE_COLUMNS),
+            batch.select(*DEDUPE_COLUMNS, (12 * F.year("ds") + F.month("ds")).alias("month")),
             batch_id,
             table_path,
             f"{checkpoint}/_staging",
             keys=["STN", "ds"],
             prefer=F.col("ingest_order"),
-            partition_by="STN",
+            partition_by="month",
         )
 
     writer = feed.writeStream.foreachBatch(upsert).option("checkpointLocation", f"{checkpoint}/stream")
@@ -77,62 +80,55 @@ def forecast_answers(requests: DataFrame, out_path: str, checkpoint: str, availa
     return _run(writer, available_now)
 
 
-def _dedupe_events(log: DataFrame, allowed_lateness: str | None) -> DataFrame:
-    if allowed_lateness is None:
-        return log.dropDuplicates(["event_id"])
-    return log.withWatermark("ts", allowed_lateness).dropDuplicatesWithinWatermark(["event_id"])
+def _distinct_requests(log: DataFrame, checkpoint: str, publish: Callable[[DataFrame, int], None], available_now: bool):
+    """Call ``publish`` for each micro-batch with the requests that no earlier batch had, and its number.
+
+    A batch's new requests are stored below the checkpoint in a folder of its number, by day.
+    Copies of a line share its time, so only the days in the batch are searched for them.  A
+    batch that runs again after a stop looks at earlier batches alone and finds the same requests.
+    """
+    seen = f"{checkpoint}/requests"
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        spark, day = batch.sparkSession, F.floor(F.unix_seconds("ts") / 86400).alias("day")
+        new = batch.select("event_id", "ts", *LABELS, day).dropDuplicates(["event_id"])
+        if batch_id:
+            days = [r["day"] for r in batch.select(day).distinct().collect()]
+            stored = spark.read.schema(new.select("event_id", "day").schema.add("batch", "long")).parquet(seen)
+            earlier = stored.where((F.col("batch") < batch_id) & F.col("day").isin(days))
+            new = new.join(earlier, ["day", "event_id"], "left_anti")
+        path = f"{seen}/batch={batch_id}"
+        new.write.mode("overwrite").partitionBy("day").parquet(path)
+        publish(spark.read.schema(new.schema).parquet(path), batch_id)
+
+    return _run(log.writeStream.foreachBatch(run).option("checkpointLocation", f"{checkpoint}/stream"), available_now)
 
 
-def request_counts(
-    log: DataFrame, out_path: str, checkpoint: str, available_now: bool = True, allowed_lateness: str | None = None
-):
+def request_counts(log: DataFrame, out_path: str, checkpoint: str, available_now: bool = True):
     """Running count of distinct requests per method, path and status.
 
-    The aggregate is re-emitted whole after each micro-batch (it is sized by
-    the label sets, not by the events) and replaces the result table.
+    Each batch's counts are stored under its number.  Their sum, which is sized by the label
+    sets, replaces the result table after every batch.
     """
-    counts = _dedupe_events(log, allowed_lateness).groupBy(*LABELS).agg(F.count(F.lit(1)).alias("count"))
+    counts = f"{checkpoint}/counts"
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out_path)
+    def publish(new: DataFrame, batch_id: int) -> None:
+        own = new.groupBy(*LABELS).agg(F.count("*").alias("count"))
+        own.coalesce(1).write.mode("overwrite").parquet(f"{counts}/batch={batch_id}")
+        every = new.sparkSession.read.schema(own.schema).parquet(counts)
+        every.groupBy(*LABELS).agg(F.sum("count").alias("count")).write.mode("overwrite").parquet(out_path)
 
-    writer = (
-        counts.writeStream.outputMode("complete")
-        .foreachBatch(publish)
-        .option("checkpointLocation", checkpoint)
-    )
-    return _run(writer, available_now)
+    return _distinct_requests(log, checkpoint, publish, available_now)
 
 
-def request_slots(
-    log: DataFrame, table_path: str, checkpoint: str, available_now: bool = True, allowed_lateness: str | None = None
-):
+def request_slots(log: DataFrame, table_path: str, checkpoint: str, available_now: bool = True):
     """Distinct requests ``n`` per 15-second ``slot`` and label set, from which sliding rates are read.
 
-    Updated slots are upserted into a table partitioned by day (days
-    since the epoch, independent of the session time zone); the
-    merge keeps the largest count, which is the latest one because counts only
-    grow, so a replayed batch changes nothing.
+    Each batch adds its own counts under its number; those of one slot add up.
     """
-    ev = _dedupe_events(log, allowed_lateness)
-    counts = ev.groupBy(F.window("ts", f"{SLIDE_SECONDS} seconds").alias("w"), *LABELS).agg(F.count(F.lit(1)).alias("n"))
-    rows = counts.select(
-        F.col("w.start").alias("slot"),
-        *LABELS,
-        "n",
-        F.floor(F.unix_seconds(F.col("w.start")) / 86400).cast("long").alias("day"),
-    )
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(
-            batch,
-            batch_id,
-            table_path,
-            f"{checkpoint}/_staging",
-            keys=["slot", *LABELS],
-            prefer=-F.col("n"),
-            partition_by="day",
-        )
+    def publish(new: DataFrame, batch_id: int) -> None:
+        slots = new.groupBy(floor_instant("ts", SLIDE_SECONDS).alias("slot"), *LABELS).agg(F.count("*").alias("n"))
+        slots.write.mode("overwrite").parquet(f"{table_path}/batch={batch_id}")
 
-    writer = rows.writeStream.outputMode("update").foreachBatch(upsert).option("checkpointLocation", f"{checkpoint}/stream")
-    return _run(writer, available_now)
+    return _distinct_requests(log, checkpoint, publish, available_now)

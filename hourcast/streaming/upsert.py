@@ -55,17 +55,19 @@ def merge_batch(
     prefer: Column,
     partition_by: str,
 ) -> None:
-    """Upsert one micro-batch into ``table_path`` (see the module docstring)."""
+    """Upsert one micro-batch into ``table_path`` (see the module docstring).
+
+    A row's key must decide its ``partition_by`` value.
+    """
     spark = batch.sparkSession
     staging = f"{staging_root}/batch={batch_id}"
     if not path_exists(spark, f"{staging}/_SUCCESS"):
         updates = keep_preferred(batch, keys, prefer)
         current = read_if_exists(spark, table_path)
         if current is not None:
-            touched = updates.select(partition_by).distinct()
-            # Adaptive execution broadcasts the touched partition values when they are
-            # small, which lets the scan skip every other partition of the table.
-            stored = current.join(touched, partition_by, "left_semi").select(*updates.columns)
+            # There are as few values as partitions, and the scan skips all others.
+            touched = [r[0] for r in batch.select(partition_by).distinct().collect()]
+            stored = current.where(F.col(partition_by).isin(touched)).select(*updates.columns)
             updates = keep_preferred(stored.unionByName(updates), keys, prefer)
         updates.write.mode("overwrite").partitionBy(partition_by).parquet(staging)
     staged = spark.read.parquet(staging)
