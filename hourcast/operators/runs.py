@@ -56,7 +56,7 @@ def _eligible(runs: DataFrame, roster: DataFrame) -> DataFrame:
     """Finished runs whose ``model`` parameter is exactly a roster model name."""
     models = roster.select(F.col("model").alias("_roster_model"))
     finished = runs.where(F.col("status") == "FINISHED").select(
-        "run_id", "experiment", "start_time", "metrics", param("model").alias("model")
+        "run_id", "experiment", "start_time", "params", "metrics", param("model").alias("model")
     )
     return finished.join(models, F.col("model") == F.col("_roster_model"), "left_semi")
 
@@ -92,6 +92,27 @@ def recent_runs(runs: DataFrame, experiment: str, n: int = 200) -> DataFrame:
     return top.select(rank.cast("int").alias("rank"), "run_id", "start_time", "model")
 
 
+def model_registry(runs: DataFrame, roster: DataFrame) -> DataFrame:
+    """Finished runs of roster models as numbered versions, with the one to deploy.
+
+    Versions count up by start time per experiment and horizon, since errors over different
+    horizons don't compare.  A version is promoted if its test error is below all earlier ones';
+    the last promoted version is deployed.
+    """
+    horizon = integer_or_null(param("horizon_hours"), INT_PARAMS["horizon_hours"]).alias("horizon_hours")
+    registered = _eligible(runs, roster).select("run_id", "experiment", horizon, "start_time", "model", metric("test_mae").alias("test_mae"))
+    line = Window.partitionBy("experiment", "horizon_hours")
+    ordered = line.orderBy("start_time", "run_id")
+    best_before = F.min("test_mae").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
+    versions = registered.withColumns({
+        "version": F.row_number().over(ordered).cast("bigint"),
+        "promoted": F.col("test_mae").isNotNull() & (best_before.isNull() | (F.col("test_mae") < best_before)),
+    })
+    last_promoted = F.max(F.when(F.col("promoted"), F.col("version"))).over(line)
+    deployed = F.col("version").eqNullSafe(last_promoted).alias("deployed")
+    return versions.select("run_id", "experiment", "horizon_hours", "version", "model", "test_mae", "promoted", deployed)
+
+
 def _comparison_rows(latest: DataFrame, roster: DataFrame) -> DataFrame:
     return roster.select("position", "model").join(
         latest.select("model", "run_id", *[metric(m).alias(m) for m in METRICS]), "model", "left"

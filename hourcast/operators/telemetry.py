@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hourcast.functions.numeric import known
 from hourcast.functions.timecols import floor_instant
 
 # Latency bucket upper bounds in seconds (the service's histogram), then +Inf.
@@ -145,3 +146,15 @@ def request_outcomes(log: DataFrame, sizes: DataFrame) -> DataFrame:
     return first.join(sizes, "request_id").select(
         "request_id", F.col("_e.status").alias("status"), F.col("_e.duration_s").alias("duration_s"), "points", "h", "error"
     )
+
+
+def latency_by_size(outcomes: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Approximate latency quantiles of ``request_outcomes`` by the length of the decoded series.
+
+    Bands start at 0 (no series, as in requests that can't be read) and at each power of ten.
+    """
+    digits = F.length(F.col("points").cast("string"))
+    start = F.when(F.col("points") > 0, F.rpad(F.lit("1"), digits, "0").cast("bigint")).otherwise(F.lit(0).cast("bigint"))
+    q = F.percentile_approx("duration_s", [0.5, 0.95, 0.99], accuracy)
+    bands = outcomes.where(known("duration_s")).groupBy(start.alias("points_from")).agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
+    return bands.select("points_from", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p95"), F.col("_q")[2].alias("p99"))

@@ -48,6 +48,16 @@ def recent_runs(spark: SparkSession, data_dir: str, experiment: str | None = Non
     return run_ops.recent_runs(runs, experiment or busiest_experiment(runs), n)
 
 
+def model_registry(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Number all finished runs as model versions, name the ones to deploy and write the registry.
+
+    Later runs never change earlier versions, so registering again replaces the table by itself and what is new.
+    """
+    out = out_dir or new_run_dir(spark, "model_registry")
+    run_ops.model_registry(_runs(spark, data_dir), _roster(spark, data_dir)).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
 def model_comparison(spark: SparkSession, data_dir: str, experiment: str | None = None) -> DataFrame:
     runs = _runs(spark, data_dir)
     return run_ops.model_comparison(runs, _roster(spark, data_dir), experiment or busiest_experiment(runs))

@@ -79,3 +79,11 @@ def test_percentiles_within_rank_tolerance(spark, sf001):
             ranks = [i + 1 for i, x in enumerate(values) if x == v]
             target = math.ceil(q * n)
             assert ranks and min(abs(r - target) for r in ranks) <= 0.01 * n + 1e-9, (key, col)
+
+
+def test_latency_by_size_bands(spark):
+    points = [0, None, 1, 9, 10, 99, 100, 100, 100, 1000]
+    rows = [(p, i / 10) for i, p in enumerate(points)] + [(5, None), (5, float("nan"))]
+    got = telemetry.latency_by_size(spark.createDataFrame(rows, "points int, duration_s double")).orderBy("points_from").collect()
+    assert [(r["points_from"], r["n"]) for r in got] == [(0, 2), (1, 2), (10, 2), (100, 3), (1000, 1)]
+    assert [got[3][q] for q in ("p50", "p95", "p99")] == [0.7, 0.8, 0.8]
