@@ -31,15 +31,18 @@ DEDUPE_COLUMNS = ["STN", "ds", "ingest_order", "y", "FH", "FF", "FX", "U", "P",
 
 
 def read_stream(
-    spark: SparkSession, folder: str, schema: StructType, file_glob: str = "*.parquet", files_per_batch: int = 1
+    spark: SparkSession, folder: str, schema: StructType, file_glob: str = "*.parquet", files_per_batch: int | None = None
 ) -> DataFrame:
-    """Parquet files of ``folder`` matching ``file_glob`` as a stream, a few files per micro-batch."""
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", file_glob)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
-    )
+    """Parquet files of ``folder`` matching ``file_glob`` as a stream.
+
+    A micro-batch takes all files that have arrived since the last one.  The jobs below merge each
+    batch with what is stored, so a backlog cut into many batches would have the same stored rows
+    read and written again for each of them.  ``files_per_batch`` sets a limit where one is needed.
+    """
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder)
 
 
 def _run(writer, available_now: bool):

@@ -7,6 +7,7 @@ import tempfile
 
 from hourcast.operators import requests as req
 from hourcast.operators.dedupe import keep_first_delivery
+from hourcast.plans import streams
 from hourcast.streaming import jobs
 
 
@@ -54,3 +55,22 @@ def test_service_stream_answers_each_request_once(spark, sf0001):
     assert got.count() == requests.count() == got.select("request_id").distinct().count()
     want = req.forecast_service(requests)
     assert got.select(*want.columns).exceptAll(want).count() == 0
+
+
+def backlog(spark, sf0001, table):
+    """A data folder whose ``table`` lies in five files, and a folder for the job."""
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rows = spark.read.parquet(f"{sf0001}/{table}.parquet")
+    rows.repartition(5).write.parquet(f"{work}/data/{table}.parquet")
+    return rows, f"{work}/data", f"{work}/out"
+
+
+def batches(folder):
+    return [f for f in os.listdir(folder) if f.startswith("batch=")]
+
+
+def test_feed_merges_a_backlog_of_files_at_once(spark, sf0001):
+    rows, data, out = backlog(spark, sf0001, "observations")
+    got = streams.observation_feed_stream(spark, data, out)
+    assert batches(f"{out}/checkpoint/_staging") == ["batch=0"]
+    assert got.count() == rows.select("STN", "ds").distinct().count()
