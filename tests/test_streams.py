@@ -81,3 +81,10 @@ def test_request_rates_take_a_backlog_of_files_at_once(spark, sf0001):
     got = streams.request_rate(spark, data, out)
     assert batches(f"{out}/slots") == ["batch=0"]
     assert got.agg({"count": "sum"}).first()[0] == 20 * rows.select("event_id").distinct().count()
+
+
+def test_request_counts_take_a_backlog_of_files_at_once(spark, sf0001):
+    rows, data, out = backlog(spark, sf0001, "request_log")
+    got = streams.request_counts(spark, data, out)
+    assert batches(f"{out}/checkpoint/counts") == ["batch=0"]
+    assert got.agg({"count": "sum"}).first()[0] == rows.select("event_id").distinct().count()
