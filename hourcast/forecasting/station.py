@@ -33,7 +33,7 @@ def fit_one(series: Series, periods: tuple[int, int, int], spec: ModelSpec, scal
     course = Course(spec, epochs, patience)
     while not course.done:
         ends = ((series.start, train_end - spec.horizon), (train_end, validation_end - spec.horizon))
-        heads = [Sums.of(flat) for flat in pass_over(series, ends, spec, scaling, course.weights, spec.encoder_hours)]
+        heads = [Sums.of(flat) for flat in pass_over(series, ends, spec, scaling, course.weights, spec.encoder_hours, course.final)]
         course.take([(h.solve(), h.errors, h.totals) for h in heads])
     model = course.result(scaling)
     at = series.windows(validation_end, test_end - spec.horizon, spec.encoder_hours)

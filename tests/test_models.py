@@ -105,6 +105,28 @@ def test_first_weights_are_those_of_least_squares(monkeypatch):
         assert np.sum((y[:, k] - x @ linear.Sums.of(flat[k]).solve()) ** 2) <= best * (1 + 1e-6)
 
 
+def test_a_pass_weighs_every_step_by_its_own_errors():
+    """Sums over all steps at once equal each step's own; the last pass leaves the equations out."""
+    rng = np.random.default_rng(6)
+    series = features.Series(400_000, rng.normal(size=900).cumsum(), rng.normal(size=(900, 7)), 1.0, 2.0)
+    scaling = blocks.Scaling(1, 2, 0, 1, 1, 1, (0.0,) * 7, (1.0,) * 7)
+    spec = features.ModelSpec("all", ("recent", "exog", "statics"), True, weather_future=True)
+    periods = ((400_000, 400_700), (400_725, 400_800))
+    weights = rng.normal(size=(24, 47)) / 10
+    flat = linear.pass_over(series, periods, spec, scaling, weights, 168)
+    at = np.arange(167, 701)
+    design, y = features.Design(series, at, spec, scaling), (series.targets(at, 24) - 1) / 2
+    for k in (0, 11, 23):
+        x, sums = design.step(k + 1), linear.Sums.of(flat[k])
+        miss = np.abs(y[:, k] - x @ weights[k])
+        weighed = x / np.maximum(miss, linear.LEAST_ERROR)[:, None]
+        assert np.allclose(sums.products, weighed.T @ x) and np.allclose(sums.moments, weighed.T @ y[:, k])
+        assert np.allclose(sums.totals[:2], [2 * miss.sum(), len(at)]) and sums.totals[4] == sums.errors.sum() == 76
+    last = linear.pass_over(series, periods, spec, scaling, weights, 168, final=True)
+    scores = len(linear.ERROR_EDGES) + 6
+    assert np.allclose(last[:, -scores:], flat[:, -scores:]) and not last[:, :-scores].any()
+
+
 def test_unknown_model_is_an_error(spark):
     with pytest.raises(ValueError, match="unknown model"):
         linear.get_spec("transformer")
