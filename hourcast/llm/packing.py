@@ -151,8 +151,16 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
 
 
 def pack_documents(documents: DataFrame, tokenizer_dir: str, capacity: int = SEQUENCE_TOKENS, with_tokens: bool = False) -> DataFrame:
-    """Where each document's tokens go, and the tokens themselves if wanted: a loader can then read sequences from this alone."""
-    return pack_pieces(store(tokenised_pieces(documents, tokenizer_dir, capacity, with_tokens), "token_pieces"), capacity)
+    """Where each document's tokens go, and the tokens themselves if wanted: a loader can then read sequences from this alone.
+
+    Packing needs lengths only, so tokens are joined to their places at the end.
+    """
+    pieces = tokenised_pieces(documents, tokenizer_dir, capacity, with_tokens)
+    if not with_tokens:
+        return pack_pieces(store(pieces, "token_pieces"), capacity)
+    pieces = store(pieces.withColumn("_row", F.monotonically_increasing_id()), "token_pieces")
+    placed = pack_pieces(pieces.select("_row", "length"), capacity).drop("length")
+    return pieces.join(placed, "_row").drop("_row")
 
 
 def packed_documents(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

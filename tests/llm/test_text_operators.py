@@ -375,6 +375,14 @@ def test_sequences_can_be_read_from_the_index_alone(docs, texts):
     assert found == {i: [*encode(t or ""), packing.END_ID] for i, t, _ in texts if i is not None}
 
 
+def test_tokens_stay_out_of_packing(docs, monkeypatch):
+    """A group of pieces is packed in one task, which needs their lengths alone."""
+    columns, pack = [], packing.pack_pieces
+    monkeypatch.setattr(packing, "pack_pieces", lambda pieces, capacity: columns.extend(pieces.columns) or pack(pieces, capacity))
+    packed = packing.pack_documents(docs, os.environ["TOKENIZER_DIR"], 512, with_tokens=True)
+    assert "length" in columns and "tokens" not in columns and packed.columns[-3:] == ["tokens", "sequence_id", "offset"]
+
+
 def test_columns_may_have_any_name(docs):
     extra = docs.withColumns({"_key": F.lit(1), "key": F.lit(2), "dropped": F.lit(3)})
     kept = line_dedup.drop_repeated_lines(extra)
