@@ -15,6 +15,7 @@ from hourcast.forecasting.features import ModelSpec, Series
 from hourcast.forecasting.linear import Course, Forecaster, Sums, pass_over
 from hourcast.forecasting.pooled import MODEL_SCHEMA, model_row
 from hourcast.functions.timecols import epoch_hours
+from hourcast.operators.common import spread
 
 RUN_COLUMNS = "unique_id string, center double, scale double, status string, n bigint, test_mae double, test_rmse double, val_loss double"
 
@@ -47,7 +48,8 @@ def fit_each_series(panel: DataFrame, specs: Sequence[ModelSpec], spec: Forecast
     fails numerically gets the status 'FAILED' and leaves the others alone.
     """
     periods = split_periods(panel, spec).drop("last_hour")
-    hours = panel.select("unique_id", epoch_hours("ds").alias("hour"), "y", *WEATHER).join(periods, "unique_id")
+    # Dealt before the join: partitions that Spark makes for the join itself are merged by their bytes.
+    hours = spread(panel.select("unique_id", epoch_hours("ds").alias("hour"), "y", *WEATHER), "unique_id").join(periods, "unique_id")
     columns = [c.split()[0] for c in f"{RUN_COLUMNS}, {MODEL_SCHEMA}".split(", ")]
 
     def train(rows: pd.DataFrame) -> pd.DataFrame:

@@ -43,6 +43,15 @@ def spark():
     session.stop()
 
 
+@pytest.fixture
+def many_tasks(spark):
+    """More shuffle partitions than the small tables of the tests would fill."""
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    yield 40
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 @pytest.fixture(scope="session")
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]

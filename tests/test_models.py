@@ -231,3 +231,7 @@ def test_one_series_is_fitted_as_by_the_pooled_fit(panel):
     together = pooled.fit(found, [linear.MODELS["memory"]], epochs=2)[0]
     alone = station.fit_each_series(one, [linear.MODELS["memory"]], SPEC, epochs=2).first()
     assert np.allclose(np.array(alone["weights"]), together.weights, atol=1e-4)
+
+
+def test_stations_trained_alone_are_dealt_over_all_tasks(panel, many_tasks):
+    assert station.fit_each_series(panel, [linear.MODELS["memory"]], SPEC, epochs=1).rdd.getNumPartitions() == many_tasks
