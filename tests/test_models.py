@@ -233,5 +233,10 @@ def test_one_series_is_fitted_as_by_the_pooled_fit(panel):
     assert np.allclose(np.array(alone["weights"]), together.weights, atol=1e-4)
 
 
+def test_fitting_passes_have_tasks_to_spare(panel, many_tasks):
+    found = pooled.training_set(panel, blocks.split_periods(panel, SPEC), SPEC)
+    assert found.blocks.rdd.getNumPartitions() == many_tasks
+
+
 def test_stations_trained_alone_are_dealt_over_all_tasks(panel, many_tasks):
     assert station.fit_each_series(panel, [linear.MODELS["memory"]], SPEC, epochs=1).rdd.getNumPartitions() == many_tasks
