@@ -13,7 +13,7 @@ from hourcast.config import CALENDAR, PANEL_COLUMNS, WEATHER, ForecastSpec
 from hourcast.forecasting import blocks, features, linear, pooled, station
 from hourcast.functions.calendar import calendar_columns
 from hourcast.operators.panel import write_panel
-from hourcast.plans import forecasting, training
+from hourcast.plans import forecasting, service, training
 
 SPEC = ForecastSpec(per_key=True)
 START = datetime(2023, 1, 1)
@@ -240,3 +240,10 @@ def test_fitting_passes_have_tasks_to_spare(panel, many_tasks):
 
 def test_stations_trained_alone_are_dealt_over_all_tasks(panel, many_tasks):
     assert station.fit_each_series(panel, [linear.MODELS["memory"]], SPEC, epochs=1).rdd.getNumPartitions() == many_tasks
+
+
+def test_requests_of_one_file_are_answered_by_several_tasks(spark, store, tmp_path):
+    body = '{"series": [{"ds": "2024-01-01 00:00:00", "y": 1.5}]}'  # made up for the test
+    spark.range(40).select(F.col("id").alias("request_id"), F.lit(body).alias("body")).coalesce(1).write.parquet(f"{tmp_path}/forecast_requests.parquet")
+    answers = service.trained_forecast_service(spark, str(tmp_path), f"{store}/models", out_dir=f"{tmp_path}/out")
+    assert answers.count() == 40 and len(answers.inputFiles()) > 1
