@@ -93,3 +93,7 @@ def test_panels_do_not_depend_on_time_blocks(spark):
             assert sorted(map(tuple, build(obs, block_hours=hours).collect())) == whole
     y = [r["y"] for r in station_panel(obs, block_hours=3).where("unique_id = 'ST_1'").orderBy("ds").collect()]
     assert y == pytest.approx([10.0, *range(10, 22), *[21] * 11])
+
+
+def test_a_panel_is_filled_by_many_tasks_however_few_its_bytes(small_obs, many_tasks):
+    assert station_panel(small_obs).rdd.getNumPartitions() == many_tasks
