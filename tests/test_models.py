@@ -224,6 +224,14 @@ def test_a_quarter_is_forecast_from_its_past_alone(spark, store, tmp_path):
     assert np.allclose(found[0][1], found[1][1])
 
 
+def test_retraining_cuts_the_panel_once(spark, store, tmp_path, monkeypatch):
+    cuts, cut = [], pooled.series_blocks
+    monkeypatch.setattr(pooled, "series_blocks", lambda *a: cuts.append(a) or cut(*a))
+    rows = spark.read.parquet(f"{store}/data/observations.parquet")
+    rows.withColumn("ds", F.col("ds") + F.expr("interval 130 days")).write.parquet(f"{tmp_path}/observations.parquet")
+    assert training.scheduled_retraining(spark, str(tmp_path), "memory", f"{tmp_path}/out").count() == len(cuts) == 1
+
+
 def test_one_series_is_fitted_as_by_the_pooled_fit(panel):
     """With a single series both ways see the same windows."""
     one = panel.where("unique_id = 'ST_2'")
