@@ -4,14 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourcast.config import DEFAULT_SPEC, ForecastSpec
 from hourcast.functions.numeric import known
-from hourcast.functions.timecols import add_hours
+from hourcast.functions.timecols import add_hours, epoch_hours
+from hourcast.operators.common import spread
 from hourcast.operators.dedupe import keep_first_delivery
-from hourcast.operators.splits import index_rows, series_bounds, window_split
+from hourcast.operators.splits import series_bounds, window_split
+
+BLOCK_HOURS = 2048  # hours whose windows are made from one row of arrays
+SPLITS = ("train", "validation", "test")
 
 
 def window_rows(
@@ -24,29 +28,39 @@ def window_rows(
 
     ``y_hist`` holds y at cutoff-E+1..cutoff and ``y_future`` y at cutoff+1..cutoff+H.
     Each listed covariate gets ``<c>_hist`` and ``<c>_future``; ``future_covariates``
-    (default: the same list) limits which ones get future arrays.  Arrays are
-    built by ``collect_list`` over fixed row frames of one series partition,
-    which on a gap-free panel are exactly the hours named above; windows are
-    filtered after the window functions so the history is never cut.
+    (default: the same list) limits which ones get future arrays.  The gap-free panel is
+    stored in blocks of time, each with the hours before and after that its windows
+    reach, and every array is a slice of its block's.  So no task holds a whole series.
     """
     e, h = spec.encoder_hours, spec.horizon
     fut_cols = list(covariates) if future_covariates is None else list(future_covariates)
-    bounds = series_bounds(panel, spec)
-    w = Window.partitionBy("unique_id").orderBy("time_idx")
-    hist = w.rowsBetween(-(e - 1), 0)
-    fut = w.rowsBetween(1, h)
-    arrays = [
-        F.collect_list(F.col("y").cast("double")).over(hist).alias("y_hist"),
-        F.collect_list(F.col("y").cast("double")).over(fut).alias("y_future"),
-    ]
-    for c in covariates:
-        arrays.append(F.collect_list(F.col(c).cast("double")).over(hist).alias(f"{c}_hist"))
-    for c in fut_cols:
-        arrays.append(F.collect_list(F.col(c).cast("double")).over(fut).alias(f"{c}_future"))
-    j = index_rows(panel, bounds)
-    split = window_split(F.col("time_idx"), bounds, spec)
-    rows = j.select("unique_id", F.col("time_idx").alias("cutoff"), F.col("ds").alias("cutoff_ds"), split.alias("split"), *arrays)
-    return rows.where(F.col("split").isNotNull())
+    values = list(dict.fromkeys(["y", *covariates, *fut_cols]))
+    hours = panel.select("unique_id", epoch_hours("ds").alias("_hour"), *(F.col(c).cast("double").alias(f"_{c}") for c in values))
+    touched = F.sequence(F.floor((F.col("_hour") - h) / BLOCK_HOURS), F.floor((F.col("_hour") + e - 1) / BLOCK_HOURS))
+    placed = hours.select("unique_id", F.explode(touched).alias("_block"), F.struct("_hour", *(f"_{c}" for c in values)).alias("_row"))
+    gathered = spread(placed, "unique_id", "_block").groupBy("unique_id", "_block").agg(F.sort_array(F.collect_list("_row")).alias("_rows"))
+    arrays = gathered.select("unique_id", "_block", F.col("_rows")[0]["_hour"].alias("_start"), *(F.col(f"_rows._{c}").alias(f"_{c}") for c in values))
+    bounds = series_bounds(panel, spec).withColumn("_origin", epoch_hours("origin"))
+    blocks = spread(arrays.join(bounds, "unique_id"), "unique_id", "_block").checkpoint()
+
+    first = F.greatest(F.col("_start") + e - 1, F.col("_block") * BLOCK_HOURS)
+    last = F.least(F.col("_start") + F.size("_y") - 1 - h, F.col("_block") * BLOCK_HOURS + BLOCK_HOURS - 1)
+    cutoff = F.col("_at") - F.col("_origin")
+    windows = blocks.where(first <= last).select("*", F.explode(F.sequence(first, last)).alias("_at"))
+    split = window_split(cutoff, blocks, spec)
+    place = (F.col("_at") - F.col("_start") + 2).cast("int")  # of the first target hour, counted from 1
+    history = lambda c: F.slice(f"_{c}", place - e, F.lit(e))
+    future = lambda c: F.slice(f"_{c}", place, F.lit(h))
+    return windows.where(split.isNotNull()).select(
+        "unique_id",
+        cutoff.alias("cutoff"),
+        add_hours("origin", cutoff.cast("int")).alias("cutoff_ds"),
+        split.alias("split"),
+        history("y").alias("y_hist"),
+        future("y").alias("y_future"),
+        *(history(c).alias(f"{c}_hist") for c in covariates),
+        *(future(c).alias(f"{c}_future") for c in fut_cols),
+    )
 
 
 def window_dataset(panel: DataFrame, spec: ForecastSpec = DEFAULT_SPEC, covariates: Sequence[str] = ()) -> DataFrame:
@@ -57,8 +71,13 @@ def window_dataset(panel: DataFrame, spec: ForecastSpec = DEFAULT_SPEC, covariat
 
 
 def write_windows(windows: DataFrame, path: str) -> None:
-    """Write the window table partitioned by split."""
-    windows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("split").parquet(path)
+    """Write the window table partitioned by split.
+
+    Each split is written by itself: to write all at once, every task would first sort its
+    windows by split, which are many times the size of the panel.
+    """
+    for split in SPLITS:
+        windows.where(F.col("split") == split).drop("split").write.mode("overwrite").parquet(f"{path}/split={split}")
 
 
 def flatten_windows(windows: DataFrame, horizon: int = DEFAULT_SPEC.horizon) -> DataFrame:

@@ -126,3 +126,15 @@ def test_stored_windows_keep_their_covariates(spark, sf0001, tmp_path):
     assert rows.columns == ["unique_id", "cutoff", "split", "y_hist", "y_future", "FH_hist", "FH_future"]
     sizes = rows.selectExpr("size(FH_hist)", "size(FH_future)").distinct().collect()
     assert [tuple(r) for r in sizes] == [(168, 24)]
+
+
+def test_windows_of_one_series_are_made_by_several_tasks(spark):
+    hours = 9000
+    rows = windows.window_rows(hourly_panel(spark, hours)).select("cutoff", "cutoff_ds", "y_hist", "y_future", F.spark_partition_id().alias("task"))
+    found = rows.orderBy("cutoff").toPandas()
+    assert found["task"].nunique() > 1
+    assert len(found) == found["cutoff"].nunique()
+    y = [r["y"] for r in hourly_panel(spark, hours).orderBy("ds").select("y").collect()]
+    for row in found.iloc[::500].itertuples():
+        assert list(row.y_hist) == y[row.cutoff - 167 : row.cutoff + 1]
+        assert list(row.y_future) == y[row.cutoff + 1 : row.cutoff + 25]
