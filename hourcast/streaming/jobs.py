@@ -86,22 +86,24 @@ def forecast_answers(requests: DataFrame, out_path: str, checkpoint: str, availa
 def _distinct_requests(log: DataFrame, checkpoint: str, publish: Callable[[DataFrame, int], None], available_now: bool):
     """Call ``publish`` for each micro-batch with the requests that no earlier batch had, and its number.
 
-    A batch's new requests are stored below the checkpoint in a folder of its number, by day.
-    Copies of a line share its time, so only the days in the batch are searched for them.  A
+    A batch's new requests are stored below the checkpoint in a folder of its number, sorted by day.
+    Copies of a line share its time, so only the days in the batch are searched for them, and the
+    scan skips most others.  A folder per day would hold a file of every task.  A
     batch that runs again after a stop looks at earlier batches alone and finds the same requests.
     """
     seen = f"{checkpoint}/requests"
 
     def run(batch: DataFrame, batch_id: int) -> None:
         spark, day = batch.sparkSession, F.floor(F.unix_seconds("ts") / 86400).alias("day")
-        new = batch.select("event_id", "ts", *LABELS, day).dropDuplicates(["event_id"])
+        # Few lines are copies, so they are dealt by id before any are compared, and sorted only once.
+        new = batch.select("event_id", "ts", *LABELS, day).repartition("event_id").dropDuplicates(["event_id"])
         if batch_id:
             days = [r["day"] for r in batch.select(day).distinct().collect()]
             stored = spark.read.schema(new.select("event_id", "day").schema.add("batch", "long")).parquet(seen)
             earlier = stored.where((F.col("batch") < batch_id) & F.col("day").isin(days))
             new = new.join(earlier, ["day", "event_id"], "left_anti")
         path = f"{seen}/batch={batch_id}"
-        new.write.mode("overwrite").partitionBy("day").parquet(path)
+        new.sortWithinPartitions("day").write.mode("overwrite").parquet(path)
         publish(spark.read.schema(new.schema).parquet(path), batch_id)
 
     return _run(log.writeStream.foreachBatch(run).option("checkpointLocation", f"{checkpoint}/stream"), available_now)

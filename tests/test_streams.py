@@ -88,3 +88,10 @@ def test_request_counts_take_a_backlog_of_files_at_once(spark, sf0001):
     got = streams.request_counts(spark, data, out)
     assert batches(f"{out}/checkpoint/counts") == ["batch=0"]
     assert got.agg({"count": "sum"}).first()[0] == rows.select("event_id").distinct().count()
+
+
+def test_stored_requests_take_a_file_per_task_and_not_per_day(spark, sf0001):
+    rows, data, out = backlog(spark, sf0001, "request_log")
+    streams.request_counts(spark, data, out)
+    files = [f for _, _, names in os.walk(f"{out}/checkpoint/requests") for f in names if f.endswith(".parquet")]
+    assert len(files) <= int(spark.conf.get("spark.sql.shuffle.partitions")) < rows.selectExpr("date(ts)").distinct().count()
