@@ -97,3 +97,7 @@ def test_panels_do_not_depend_on_time_blocks(spark):
 
 def test_a_panel_is_filled_by_many_tasks_however_few_its_bytes(small_obs, many_tasks):
     assert station_panel(small_obs).rdd.getNumPartitions() == many_tasks
+
+
+def test_deliveries_are_compared_by_many_tasks_however_they_are_stored(small_obs, many_tasks):
+    assert keep_first_delivery(small_obs.coalesce(1)).rdd.getNumPartitions() == many_tasks
