@@ -246,6 +246,18 @@ def test_fitting_passes_have_tasks_to_spare(panel, many_tasks):
     assert found.blocks.rdd.getNumPartitions() == many_tasks
 
 
+def test_blocks_are_not_sorted_to_learn_their_periods(spark, panel, monkeypatch):
+    monkeypatch.setattr(type(panel), "checkpoint", lambda rows: rows)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = pooled.stored_blocks(panel, blocks.split_periods(panel, SPEC), SPEC.encoder_hours, SPEC.horizon)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_stations_trained_alone_are_dealt_over_all_tasks(panel, many_tasks):
     assert station.fit_each_series(panel, [linear.MODELS["memory"]], SPEC, epochs=1).rdd.getNumPartitions() == many_tasks
 
