@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -95,8 +95,11 @@ def _distinct_requests(log: DataFrame, checkpoint: str, publish: Callable[[DataF
 
     def run(batch: DataFrame, batch_id: int) -> None:
         spark, day = batch.sparkSession, F.floor(F.unix_seconds("ts") / 86400).alias("day")
-        # Few lines are copies, so they are dealt by id before any are compared, and sorted only once.
-        new = batch.select("event_id", "ts", *LABELS, day).repartition("event_id").dropDuplicates(["event_id"])
+        # Few lines are copies, so they are dealt by id before any are compared.  A window leaves the
+        # others as they are; an aggregate would build every line anew, twice.
+        copies = Window.partitionBy("event_id").orderBy("ts")
+        dealt = batch.select("event_id", "ts", *LABELS, day).repartition("event_id")
+        new = dealt.withColumn("_copy", F.lag(F.lit(True)).over(copies)).where("_copy is null").drop("_copy")
         if batch_id:
             days = [r["day"] for r in batch.select(day).distinct().collect()]
             stored = spark.read.schema(new.select("event_id", "day").schema.add("batch", "long")).parquet(seen)

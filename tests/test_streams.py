@@ -95,3 +95,15 @@ def test_stored_requests_take_a_file_per_task_and_not_per_day(spark, sf0001):
     streams.request_counts(spark, data, out)
     files = [f for _, _, names in os.walk(f"{out}/checkpoint/requests") for f in names if f.endswith(".parquet")]
     assert len(files) <= int(spark.conf.get("spark.sql.shuffle.partitions")) < rows.selectExpr("date(ts)").distinct().count()
+
+
+def test_of_lines_with_one_id_the_earliest_counts(spark, sf0001):
+    """The lines are made up for the test: each request's later line comes first and has another status."""
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    log = spark.read.parquet(f"{sf0001}/request_log.parquet").schema
+    rows = spark.range(40).selectExpr(
+        "id div 2 as event_id", "timestamp_seconds(1000 - id % 2) as ts", "'GET' as method", "'/' as path", "if(id % 2 = 0, '500', '200') as status",
+        "0.1D as duration_s", "cast(null as bigint) as request_id",
+    )
+    rows.select(log.names).coalesce(1).write.parquet(f"{work}/data/request_log.parquet")
+    assert [tuple(r) for r in streams.request_counts(spark, f"{work}/data", f"{work}/out").collect()] == [("GET", "/", "200", 20)]
